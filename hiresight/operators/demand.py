@@ -166,7 +166,9 @@ per_posting AS (
 SELECT skill_count, count(*) AS postings FROM per_posting GROUP BY skill_count
 """
 
-_BY_DEMAND = [F.desc("demand_count"), F.asc_nulls_last("skills")]
+def _by_demand():
+    """Demand descending, then name ascending with null last."""
+    return [F.desc("demand_count"), F.asc_nulls_last("skills")]
 
 
 def skill_demand(tables: JobTables, role: str | None = "Data Scientist") -> DataFrame:
@@ -180,7 +182,7 @@ def top_demand_skills(tables: JobTables, role: str | None = "Data Scientist", k:
     Salaried or not, every in-scope posting counts; two ids of one name or a repeated
     link count once. Ties go to the name that sorts first, null last.
     """
-    return skill_demand(tables, role).orderBy(*_BY_DEMAND).limit(k)
+    return skill_demand(tables, role).orderBy(*_by_demand()).limit(k)
 
 
 def _anchor_pairs(pairs: DataFrame, anchor: DataFrame, weight: str | None = None) -> DataFrame:
@@ -198,7 +200,7 @@ def _anchor_pairs(pairs: DataFrame, anchor: DataFrame, weight: str | None = None
 
 def _top_anchor(pairs: DataFrame) -> DataFrame:
     """The most demanded name of ``pairs`` as a lazy one-row DataFrame, empty if it is null."""
-    top = pairs.groupBy("skills").agg(F.count("*").alias("demand_count")).orderBy(*_BY_DEMAND).limit(1)
+    top = pairs.groupBy("skills").agg(F.count("*").alias("demand_count")).orderBy(*_by_demand()).limit(1)
     return top.where(F.col("skills").isNotNull()).select(F.col("skills").alias("skill_a"))
 
 
@@ -300,7 +302,7 @@ def monthly_skill_demand(tables: JobTables, role: str | None = "Data Scientist")
 def monthly_top_skills(tables: JobTables, role: str | None = "Data Scientist", k: int = 3) -> DataFrame:
     """The ``k`` most demanded skill names of each month (the undated month included)."""
     monthly = monthly_skill_demand(tables, role)
-    rank = F.row_number().over(Window.partitionBy("month_posted").orderBy(*_BY_DEMAND))
+    rank = F.row_number().over(Window.partitionBy("month_posted").orderBy(*_by_demand()))
     return (
         monthly.withColumn("demand_rank", rank.cast("int"))
         .where(F.col("demand_rank") <= k)
@@ -313,7 +315,7 @@ def top_demand_skills_by_role(tables: JobTables, k: int = 5) -> DataFrame:
     scoped = tables.postings.where(F.col("job_title_short").isNotNull())
     pairs = named_links(tables, scoped, "job_title_short").select("job_id", "skills", "job_title_short").distinct()
     counted = pairs.groupBy("job_title_short", "skills").agg(F.count("*").alias("demand_count"))
-    rank = F.row_number().over(Window.partitionBy("job_title_short").orderBy(*_BY_DEMAND))
+    rank = F.row_number().over(Window.partitionBy("job_title_short").orderBy(*_by_demand()))
     return (
         counted.withColumn("demand_rank", rank.cast("int"))
         .where(F.col("demand_rank") <= k)
