@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiresight.sources.store import ResultStore
-from hiresight.sources.tables import CATALOG, LINKS, POSTINGS, SCHEMAS, conform, table_path
+from hiresight.sources.tables import CATALOG, LINKS, POSTINGS, SCHEMAS, validated_table
 
 
 def _split_keyed(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
@@ -67,7 +67,7 @@ def load_job_tables(spark: SparkSession, base_dir: str, out_dir: str) -> DataFra
     The report has one row per table: ``rows_read = rows_kept + rows_quarantined``,
     counted from what was written.
     """
-    raw = {name: conform(spark.read.parquet(table_path(base_dir, name)), SCHEMAS[name], name) for name in SCHEMAS}
+    raw = {name: validated_table(spark, base_dir, name) for name in SCHEMAS}
     parts = validate(raw[POSTINGS], raw[CATALOG], raw[LINKS])
     run = ResultStore(spark, out_dir).begin()
     report = None

@@ -91,7 +91,18 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one table of ``base_dir`` (``<name>.parquet``) and conform it to its schema."""
+    """Read one table of ``base_dir`` (``<name>.parquet``) with its declared schema.
+
+    The schema is given rather than inferred, so no file footers are read to plan the
+    query and only the declared columns are ever scanned. Files are trusted to carry
+    the columns; ``validated_table`` (used by the loading job) checks them.
+    """
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+
+
+def validated_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read one table with its stored schema, fail on a missing required column, and
+    cast the required columns to their declared types."""
     return conform(spark.read.parquet(table_path(base_dir, name)), SCHEMAS[name], name)
 
 
