@@ -3,7 +3,9 @@ schedule, and report the fit on held-out salaried postings.
 
 Features are built with Spark ML: the distinct skill names of a posting become a binary
 bag of names (``CountVectorizer``), role and schedule are one-hot encoded, and a
-regularised linear regression is fitted with Spark's distributed solver. Each posting
+regularised linear regression with a robust (Huber) loss is fitted with Spark's
+distributed solver; the regularisation strength is chosen on a validation part of the
+training postings. Each posting
 is assigned to the training or the held-out part by a hash of its id, so the split is
 the same on every run and on every recomputed task.
 """
@@ -11,8 +13,10 @@ the same on every run and on every recomputed task.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,20 +54,44 @@ def salary_features(tables: JobTables, role: str | None = None) -> DataFrame:
     )
 
 
-def salary_pipeline(reg_param: float = 0.1, elastic_net: float = 0.0, min_postings: int = 2) -> Pipeline:
-    """Feature encoding and linear regression as one Spark ML pipeline."""
-    return Pipeline(
+REG_PARAMS = [0.01, 0.1, 1.0]
+
+
+def salary_pipeline(min_postings: int = 2) -> tuple[Pipeline, LinearRegression]:
+    """Feature encoding and a linear regression with Huber loss as one Spark ML pipeline.
+
+    The label is salary in thousands. The Huber loss is quadratic near the fit and
+    linear far from it, so the few very high or very low salaries do not pull the
+    coefficients the way squared error would.
+    """
+    lr = LinearRegression(featuresCol="features", labelCol="salary_k", loss="huber")
+    pipeline = Pipeline(
         stages=[
             StringIndexer(inputCols=["role", "schedule"], outputCols=["role_ix", "schedule_ix"], handleInvalid="keep"),
             OneHotEncoder(inputCols=["role_ix", "schedule_ix"], outputCols=["role_vec", "schedule_vec"], handleInvalid="keep"),
             CountVectorizer(inputCol="names", outputCol="names_vec", binary=True, minDF=float(min_postings)),
             VectorAssembler(inputCols=["names_vec", "role_vec", "schedule_vec"], outputCol="features"),
-            LinearRegression(featuresCol="features", labelCol="salary", regParam=reg_param, elasticNetParam=elastic_net),
+            lr,
         ]
     )
+    return pipeline, lr
+
+
+def fit_salary_model(train: DataFrame, reg_params: list[float] | None = None):
+    """Fit the pipeline, choosing the regularisation on a validation part of ``train``."""
+    pipeline, lr = salary_pipeline()
+    grid = ParamGridBuilder().addGrid(lr.regParam, reg_params or REG_PARAMS).build()
+    search = TrainValidationSplit(
+        estimator=pipeline,
+        estimatorParamMaps=grid,
+        evaluator=RegressionEvaluator(labelCol="salary_k", metricName="rmse"),
+        trainRatio=0.8,
+        seed=11,
+    )
+    return search.fit(train.withColumn("salary_k", F.col("salary") / 1000)).bestModel
 
 
-def salary_model_fit(tables: JobTables, role: str | None = None, reg_param: float = 0.1) -> DataFrame:
+def salary_model_fit(tables: JobTables, role: str | None = None, reg_params: list[float] | None = None) -> DataFrame:
     """Fit on the training part, then score both parts.
 
     One row per split: ``postings``, ``rmse``, ``mae`` and ``r2`` of the model, and
@@ -72,8 +100,8 @@ def salary_model_fit(tables: JobTables, role: str | None = None, reg_param: floa
     """
     data = salary_features(tables, role)
     train = data.where(F.col("split") == "train")
-    model = salary_pipeline(reg_param).fit(train)
-    scored = model.transform(data)
+    model = fit_salary_model(train, reg_params)
+    scored = model.transform(data).withColumn("prediction", F.col("prediction") * 1000)
     train_mean = train.agg(F.avg("salary")).scalar()
     err = F.col("salary") - F.col("prediction")
     per_split = scored.groupBy("split").agg(

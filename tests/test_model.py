@@ -23,7 +23,7 @@ def test_model_beats_mean_on_held_out_postings(spark):
         postings.append((job, role, "Anywhere", rng.choice(["Full-time", "Contractor"]), Decimal(f"{pay:.2f}"), datetime(2023, 1, 1)))
         links_ += [(job, s) for s in skills]
     t = make_tables(spark, postings=postings, catalog=catalog, links=links_, partitions=4)
-    fit = {r[0]: r for r in rows(salary_model_fit(t, reg_param=0.01))}
+    fit = {r[0]: r for r in rows(salary_model_fit(t))}
     test = fit["test"]
     assert fit["train"][1] + test[1] == 800
     assert 100 < test[1] < 260
