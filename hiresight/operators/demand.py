@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hiresight.functions.dates import month_of
 from hiresight.functions.numeric import exact_pct
 from hiresight.operators.links import named_links, posting_skill_link_counts, posting_skill_pairs
+from hiresight.operators.trend import partial_months
 from hiresight.sources.tables import JobTables, in_scope
 
 TOP_DEMAND_SKILLS_SQL = """
@@ -153,6 +154,42 @@ ranked AS (
 SELECT job_title_short, demand_rank, skills, demand_count FROM ranked WHERE demand_rank <= 5
 """
 
+SKILL_DEMAND_GROWTH_SQL = """
+WITH monthly AS (
+  SELECT CAST(date_trunc('month', CAST(job_posted_date AS DATE)) AS DATE) AS month_posted,
+         count(*) AS job_count
+  FROM job_postings_fact
+  WHERE job_title_short = 'Data Scientist' AND job_posted_date IS NOT NULL
+  GROUP BY 1),
+stats AS (SELECT min(month_posted) AS lo, max(month_posted) AS hi,
+                 quantile_cont(job_count, 0.5) AS med FROM monthly),
+kept AS (
+  SELECT month_posted FROM monthly, stats
+  WHERE NOT ((month_posted = lo OR month_posted = hi) AND job_count < 0.25 * med)),
+span AS (SELECT min(month_posted) AS first_month, max(month_posted) AS last_month FROM kept),
+pairs AS (
+  SELECT DISTINCT l.job_id, c.skills,
+         CAST(date_trunc('month', CAST(p.job_posted_date AS DATE)) AS DATE) AS month_posted
+  FROM skills_job_dim l
+  JOIN skills_dim c ON l.skill_id = c.skill_id
+  JOIN job_postings_fact p ON l.job_id = p.job_id
+  WHERE p.job_title_short = 'Data Scientist'),
+counted AS (
+  SELECT skills, first_month, last_month,
+         count(*) FILTER (WHERE month_posted = first_month) AS first_demand,
+         count(*) FILTER (WHERE month_posted = last_month) AS last_demand
+  FROM pairs, span
+  WHERE month_posted = first_month OR month_posted = last_month
+  GROUP BY skills, first_month, last_month)
+SELECT skills, first_month, first_demand, last_month, last_demand,
+       last_demand - first_demand AS change,
+       CASE WHEN first_demand > 0 THEN
+         sign(last_demand - first_demand)
+           * ((abs(last_demand - first_demand) * 20000 + first_demand) // (2 * first_demand)) / 100.0
+       END AS change_pct
+FROM counted
+"""
+
 POSTING_SKILL_COUNTS_SQL = """
 WITH pairs AS (
   SELECT DISTINCT l.job_id, c.skills
@@ -354,3 +391,40 @@ def posting_skill_counts(tables: JobTables, role: str | None = "Data Scientist")
         .agg(F.count("*").alias("postings"))
         .orderBy("skill_count")
     )
+
+
+def skill_demand_growth(tables: JobTables, role: str | None = "Data Scientist", min_share: float = 0.25) -> DataFrame:
+    """Per skill name, distinct in-scope postings in the first and in the last month of
+    the trend that is not a partial edge month, and the change between them.
+
+    The two months come from ``partial_months`` as one scalar subquery, and postings
+    outside them are dropped before the bridge join, so only two months of links are
+    shuffled. Names asked for in either month are listed, with 0 for the other month;
+    ``change_pct`` is exact and null when the first month has no demand. Ranked by
+    change, rising skills first.
+    """
+    kept = partial_months(tables, role, min_share).where(~F.col("is_partial"))
+    span = kept.agg(F.struct(F.min("month_posted").alias("first"), F.max("month_posted").alias("last")).alias("s"))
+    span = span.scalar()
+    first, last = span.getField("first"), span.getField("last")
+    month = F.col("month_posted")
+    scoped = (
+        in_scope(tables, role)
+        .withColumn("month_posted", month_of("job_posted_date"))
+        .where((month == first) | (month == last))
+    )
+    pairs = named_links(tables, scoped, "month_posted").select("job_id", "skills", "month_posted").distinct()
+    counted = pairs.groupBy("skills").agg(
+        F.count_if(month == first).alias("first_demand"),
+        F.count_if(month == last).alias("last_demand"),
+    )
+    change = F.col("last_demand") - F.col("first_demand")
+    return counted.select(
+        "skills",
+        first.alias("first_month"),
+        "first_demand",
+        last.alias("last_month"),
+        "last_demand",
+        change.alias("change"),
+        exact_pct(change, "first_demand").alias("change_pct"),
+    ).orderBy(F.desc("change"), F.asc_nulls_last("skills"))

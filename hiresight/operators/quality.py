@@ -102,6 +102,17 @@ FROM job_postings_fact
 GROUP BY job_title_short
 """
 
+SCHEDULE_MIX_BY_ROLE_SQL = """
+WITH counted AS (
+  SELECT job_title_short, job_schedule_type, count(*) AS postings
+  FROM job_postings_fact GROUP BY job_title_short, job_schedule_type),
+totals AS (
+  SELECT *, sum(postings) OVER (PARTITION BY job_title_short) AS role_postings FROM counted)
+SELECT job_title_short, job_schedule_type, postings, CAST(role_postings AS BIGINT) AS role_postings,
+       (postings * 20000 + role_postings) // (2 * role_postings) / 100.0 AS share_pct
+FROM totals
+"""
+
 DEMAND_DEDUP_IMPACT_SQL = """
 WITH links AS (
   SELECT l.job_id, c.skills
@@ -296,6 +307,24 @@ def dataset_profile(tables: JobTables) -> DataFrame:
     )
 
 
+def schedule_mix_by_role(tables: JobTables) -> DataFrame:
+    """Per role, postings per schedule type and their exact share of the role's postings.
+
+    A null role or schedule is a group of its own. The postings are counted per role and
+    schedule with a map-side partial count; the role totals are a window over those few
+    counted rows, so no posting row is shuffled twice.
+    """
+    counted = tables.postings.groupBy("job_title_short", "job_schedule_type").agg(F.count("*").alias("postings"))
+    role_total = F.sum("postings").over(Window.partitionBy("job_title_short"))
+    return counted.withColumn("role_postings", role_total.cast("long")).select(
+        "job_title_short",
+        "job_schedule_type",
+        "postings",
+        "role_postings",
+        exact_pct("postings", "role_postings").alias("share_pct"),
+    )
+
+
 def demand_dedup_impact(tables: JobTables, role: str | None = "Data Scientist") -> DataFrame:
     """Raw link counts against distinct-posting demand per skill name, with both ranks.
 

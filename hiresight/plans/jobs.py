@@ -90,6 +90,10 @@ def dataset_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.dataset_profile(_t(spark, base_dir))
 
 
+def schedule_mix_by_role(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.schedule_mix_by_role(_t(spark, base_dir))
+
+
 def demand_dedup_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.demand_dedup_impact(_t(spark, base_dir))
 
@@ -175,6 +179,10 @@ def posting_skill_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return demand.posting_skill_counts(_t(spark, base_dir))
 
 
+def skill_demand_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    return demand.skill_demand_growth(_t(spark, base_dir))
+
+
 def skill_stacks(spark: SparkSession, base_dir: str) -> DataFrame:
     return stacks.skill_stacks(_t(spark, base_dir))
 
@@ -256,6 +264,14 @@ def salary_outlier_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     return pay.salary_outlier_postings(_t(spark, base_dir))
 
 
+def skill_salary_premium(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pay.skill_salary_premium(_t(spark, base_dir))
+
+
+def remote_pay_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pay.remote_pay_gap(_t(spark, base_dir))
+
+
 def salary_by_skill_from_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit of the salary model over all roles, on training and held-out postings."""
     return model.salary_model_fit(_t(spark, base_dir))

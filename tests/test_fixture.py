@@ -282,3 +282,52 @@ def test_approximate_results_are_close(t):
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
     quart = rows(pay.salary_quartiles_approx(t, more_than=1))
     assert sorted(r[:3] for r in quart) == [(1, "python", 3), (2, "sql", 3), (4, "ruby", 2)]
+
+
+def test_skill_salary_premium(t):
+    # Salaried in-scope postings 1, 2, 3, 5, 6 sum to 830001.90; each name's
+    # complement is those five minus the postings asking for it.
+    assert rows(pay.skill_salary_premium(t)) == [
+        ("elixir", 1, 250000, 4, 145000, 105000),
+        ("sql", 2, 100001, 3, 210000, -109999),
+        ("ruby", 2, 90000, 3, 216667, -126667),
+        ("python", 3, 93334, 2, 275000, -181666),
+    ]
+
+
+def test_remote_pay_gap(t):
+    got = {r[0]: r[1:] for r in rows(pay.remote_pay_gap(t))}
+    assert got["Data Scientist"][:6] == (3, 166667, 100001.4, 2, 165000, 165000.0)
+    assert got["Data Scientist"][6] == 1667
+    assert got["Data Scientist"][7] == pytest.approx(-64998.6)
+    assert got["Senior Data Scientist"] == (1, 400000, 400000.0, 0, None, None, None, None)
+
+
+def test_skill_demand_growth_without_partial_months(t):
+    assert rows(demand.skill_demand_growth(t)) == [
+        ("elixir", date(2022, 12, 1), 0, date(2023, 3, 1), 1, 1, None),
+        ("python", date(2022, 12, 1), 1, date(2023, 3, 1), 0, -1, -100.0),
+        ("ruby", date(2022, 12, 1), 1, date(2023, 3, 1), 0, -1, -100.0),
+        ("sql", date(2022, 12, 1), 1, date(2023, 3, 1), 0, -1, -100.0),
+    ]
+
+
+def test_skill_demand_growth_skips_partial_first_month(t):
+    # December holds one posting, under 0.6 of the median monthly count of two.
+    assert rows(demand.skill_demand_growth(t, min_share=0.6)) == [
+        ("elixir", date(2023, 1, 1), 0, date(2023, 3, 1), 1, 1, None),
+        ("r", date(2023, 1, 1), 1, date(2023, 3, 1), 0, -1, -100.0),
+        ("ruby", date(2023, 1, 1), 1, date(2023, 3, 1), 0, -1, -100.0),
+        ("sql", date(2023, 1, 1), 1, date(2023, 3, 1), 0, -1, -100.0),
+        ("python", date(2023, 1, 1), 3, date(2023, 3, 1), 0, -3, -100.0),
+    ]
+
+
+def test_schedule_mix_by_role(t):
+    got = sorted(rows(quality.schedule_mix_by_role(t)), key=lambda r: (r[0], r[1] or ""))
+    assert got == [
+        ("Data Scientist", None, 1, 6, 16.67),
+        ("Data Scientist", "Contractor", 1, 6, 16.67),
+        ("Data Scientist", "Full-time", 4, 6, 66.67),
+        ("Senior Data Scientist", "Full-time", 1, 1, 100.0),
+    ]
