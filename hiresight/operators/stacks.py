@@ -40,9 +40,12 @@ def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest node id reachable from each node: ``(node, label)``.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src, dst`` in both directions.
-    Each round is one join and one aggregate; the only value brought to the driver is
-    the number of labels that changed.
+    The edges are checkpointed once; each round is one join and one aggregate, and the
+    only value brought to the driver is whether any label changed.
     """
+    # The edges come from the all-pairs count over the bridge; written once, every
+    # round reads the small edge list instead of recounting the pairs.
+    edges = edges.checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     for _ in range(MAX_ROUNDS):
         offered = edges.join(labels, edges["src"] == labels["node"]).select(
