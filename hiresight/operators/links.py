@@ -4,9 +4,11 @@ Two facts about the data shape everything here:
 
 * the catalogue stores some names under two ids, and the bridge repeats some pairs, so
   counting by name without removing repeats double-counts;
-* the bridge grows with the postings while the catalogue stays small, so joins to the
-  catalogue are left to Spark's size-based broadcast choice and the bridge is never
-  broadcast or repartitioned by skill (one skill holds about a tenth of all links).
+* the bridge grows with the postings while the catalogue stays small. Joins are left to
+  Spark's size-based choice: the catalogue is broadcast, and the bridge only while its
+  estimated size stays under the broadcast threshold (small tables); beyond it the join
+  shuffles on ``job_id``. The bridge is never repartitioned by skill (one skill holds
+  about a tenth of all links).
 
 The in-scope postings are joined to the bridge on ``job_id``. Later steps group by
 ``(job_id, ...)`` or join on ``job_id`` again, which reuses that partitioning instead of
