@@ -98,7 +98,9 @@ def salary_model_fit(tables: JobTables, role: str | None = None, reg_params: lis
     ``baseline_rmse`` of always predicting the training mean. A useful model has a
     held-out ``rmse`` below the baseline's.
     """
-    data = salary_features(tables, role)
+    # The encoders, every candidate fit and the scoring each read the features; writing
+    # them once to the checkpoint folder joins the bridge once and cuts the lineage.
+    data = salary_features(tables, role).checkpoint()
     train = data.where(F.col("split") == "train")
     model = fit_salary_model(train, reg_params)
     scored = model.transform(data).withColumn("prediction", F.col("prediction") * 1000)
