@@ -12,6 +12,7 @@ SQL_ONLY = [
     "top_paying_postings", "top_paying_posting_skills", "avg_salary_by_skill",
     "salary_distribution_by_skill", "optimal_skills", "dq_double_linked_postings", "dq_duplicate_links",
     "skill_pair_cooccurrence_all", "demand_pay_segments", "skill_demand_share", "salary_outlier_postings",
+    "skill_salary_premium", "remote_pay_gap", "skill_demand_growth", "schedule_mix_by_role",
 ]
 
 
@@ -51,3 +52,20 @@ def test_optimal_skills_scans_each_table_once(spark, folder):
 def test_exact_quartiles_use_one_buffer(spark, folder):
     plan = plan_of(jobs.salary_distribution_by_skill(spark, folder))
     assert plan.count("partial_percentile(") == 1
+
+
+def test_remote_pay_gap_is_one_aggregation_without_joins(spark, folder):
+    plan = plan_of(jobs.remote_pay_gap(spark, folder))
+    assert "Join" not in plan
+    assert plan.count("job_postings_fact.parquet]") == 1
+    assert plan.count("partial_percentile(") == 2
+
+
+def test_skill_demand_growth_drops_other_months_before_the_bridge_join(spark, folder):
+    plan = plan_of(jobs.skill_demand_growth(spark, folder))
+    month_filters = [
+        line for line in plan.splitlines()
+        if "Filter" in line and "Data Scientist" in line and "job_posted_date" in line and "Subquery" in line
+    ]
+    assert month_filters, "the two kept months do not filter the postings"
+    assert plan.index(month_filters[0]) > plan.index("BroadcastHashJoin [job_id")
