@@ -208,18 +208,25 @@ def _by_demand():
     return [F.desc("demand_count"), F.asc_nulls_last("skills")]
 
 
-def skill_demand(tables: JobTables, role: str | None = "Data Scientist") -> DataFrame:
-    """Distinct in-scope postings per skill name (null a group), unranked and unlimited."""
-    return posting_skill_pairs(tables, role).groupBy("skills").agg(F.count("*").alias("demand_count"))
+def skill_demand(tables: JobTables, role: str | None = "Data Scientist", pairs: DataFrame | None = None) -> DataFrame:
+    """Distinct in-scope postings per skill name (null a group), unranked and unlimited.
+
+    ``pairs`` is ``posting_skill_pairs`` when already computed (a job may write it once
+    and share it); by default it is built from ``tables``.
+    """
+    pairs = posting_skill_pairs(tables, role) if pairs is None else pairs
+    return pairs.groupBy("skills").agg(F.count("*").alias("demand_count"))
 
 
-def top_demand_skills(tables: JobTables, role: str | None = "Data Scientist", k: int = 5) -> DataFrame:
+def top_demand_skills(
+    tables: JobTables, role: str | None = "Data Scientist", k: int = 5, pairs: DataFrame | None = None
+) -> DataFrame:
     """The ``k`` skill names asked for by the most distinct in-scope postings.
 
     Salaried or not, every in-scope posting counts; two ids of one name or a repeated
     link count once. Ties go to the name that sorts first, null last.
     """
-    return skill_demand(tables, role).orderBy(*_by_demand()).limit(k)
+    return skill_demand(tables, role, pairs).orderBy(*_by_demand()).limit(k)
 
 
 def _anchor_pairs(pairs: DataFrame, anchor: DataFrame, weight: str | None = None) -> DataFrame:
@@ -250,14 +257,14 @@ def _cooccurrence(pairs: DataFrame, anchor: DataFrame) -> DataFrame:
     )
 
 
-def skill_cooccurrence(tables: JobTables, role: str | None = "Data Scientist") -> DataFrame:
+def skill_cooccurrence(tables: JobTables, role: str | None = "Data Scientist", pairs: DataFrame | None = None) -> DataFrame:
     """Postings pairing the most demanded skill name with each other name.
 
     The anchor is found at run time (first row of ``top_demand_skills``) and never
     collected to the driver. A null or missing anchor gives no rows. Counts are distinct
-    postings; ordered by count, then partner name.
+    postings; ordered by count, then partner name. ``pairs`` as in ``skill_demand``.
     """
-    pairs = posting_skill_pairs(tables, role)
+    pairs = posting_skill_pairs(tables, role) if pairs is None else pairs
     return _cooccurrence(pairs, _top_anchor(pairs))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiresight.operators import demand, pay, quality, trend
+from hiresight.operators import links as links_ops
 from hiresight.sources.store import ResultStore
 from hiresight.sources.tables import JobTables
 
@@ -58,30 +59,45 @@ def data_quality_audit(tables: JobTables, out_dir: str) -> DataFrame:
     return summary
 
 
-def analysis_results(tables: JobTables, role: str | None) -> list[tuple[str, DataFrame]]:
-    """The eight results of the role analysis, each with its default parameters."""
+def analysis_results(
+    tables: JobTables,
+    role: str | None,
+    pairs: DataFrame | None = None,
+    links: DataFrame | None = None,
+) -> list[tuple[str, DataFrame]]:
+    """The eight results of the role analysis, each with its default parameters.
+
+    ``pairs`` and ``links`` are the shared datasets (``posting_skill_pairs`` and
+    ``salaried_skill_links``) when already computed; the demand and pay results are then
+    derived from them instead of joining the bridge again.
+    """
     return [
         ("monthly_demand_trend", trend.monthly_demand_trend(tables, role)),
-        ("top_demand_skills", demand.top_demand_skills(tables, role)),
-        ("skill_cooccurrence", demand.skill_cooccurrence(tables, role)),
+        ("top_demand_skills", demand.top_demand_skills(tables, role, pairs=pairs)),
+        ("skill_cooccurrence", demand.skill_cooccurrence(tables, role, pairs=pairs)),
         ("top_paying_postings", pay.top_paying_postings(tables, role)),
         ("top_paying_posting_skills", pay.top_paying_posting_skills(tables, role)),
-        ("avg_salary_by_skill", pay.avg_salary_by_skill(tables, role)),
-        ("salary_distribution_by_skill", pay.salary_distribution_by_skill(tables, role)),
-        ("optimal_skills", pay.optimal_skills(tables, role)),
+        ("avg_salary_by_skill", pay.avg_salary_by_skill(tables, role, links=links)),
+        ("salary_distribution_by_skill", pay.salary_distribution_by_skill(tables, role, links=links)),
+        ("optimal_skills", pay.optimal_skills(tables, role, links=links)),
     ]
 
 
 def job_market_analysis(tables: JobTables, out_dir: str, role: str | None = "Data Scientist") -> DataFrame:
     """Run the quality checks, then the eight questions for one role, and store all results.
 
-    Returns one row per written result (``result_name``, ``result_rows``); an empty
-    result is still written and reported with 0.
+    The two shared datasets are written first, as tables of the same run, so the bridge
+    is joined once for the demand results and once for the pay results; the written
+    tables also cut the lineage, so a lost executor does not redo those joins. Returns
+    one row per written result (``result_name``, ``result_rows``); an empty result is
+    still written and reported with 0. The shared datasets are not counted as results.
     """
     run = ResultStore(tables.spark, out_dir).begin()
     write_quality_checks(tables, run)
+    pairs = run.write("posting_skill_pairs", links_ops.posting_skill_pairs(tables, role))
+    salaried_links = run.write("salaried_skill_links", links_ops.salaried_skill_links(tables, role))
     counts = []
-    for name, df in analysis_results(tables, role):
+    for name, df in analysis_results(tables, role, pairs, salaried_links):
         written = run.write(name, df)
         counts.append(written.agg(F.lit(name).alias("result_name"), F.count("*").alias("result_rows")))
     summary = run.write("analysis_summary", _union_all(counts))

@@ -100,3 +100,13 @@ def test_salary_type_is_kept(spark):
     t = make_tables(spark)
     assert t.postings.schema["salary_year_avg"].dataType.simpleString() == "decimal(18,6)"
     assert rows(t.postings.where("job_id = 1").select("salary_year_avg"))[0][0] == Decimal("100000.500000")
+
+
+def test_job_market_analysis_results_equal_the_queries(spark, scratch):
+    t = make_tables(spark)
+    analysis.job_market_analysis(t, scratch)
+    store = ResultStore(spark, scratch)
+    for name, df in analysis.analysis_results(t, "Data Scientist"):
+        assert sorted(rows(store.read(name)), key=repr) == sorted(rows(df), key=repr), name
+    assert store.read("posting_skill_pairs").count() == 10
+    assert store.read("salaried_skill_links").count() == 10
