@@ -109,22 +109,36 @@ def clean_links(tables: JobTables, out_dir: str) -> DataFrame:
     """Write the bridge without repeated pairs and orphan links; return the clean table.
 
     Every dropped row goes to ``links_quarantine`` with its reason: ``orphan`` (posting
-    or skill missing, or an id null) or ``repeat`` (a further copy of a kept pair, one
-    row per extra copy). Cleaning a clean bridge gives the same rows.
+    or skill missing, or an id null; one row per bridge row) or ``repeat`` (a further
+    copy of a kept pair, one row per extra copy). Cleaning a clean bridge gives the same
+    rows.
+
+    The bridge is read once: its rows are counted per pair (combined map-side), each
+    pair is checked against the posting and catalogue ids, and the checked pairs are
+    written as ``links_checked``. Both outputs are then read from that table, so the
+    joins run once and a lost executor does not redo them.
     """
     jobs = tables.postings.select("job_id").distinct().withColumn("has_job", F.lit(True))
     skills = tables.catalog.select("skill_id").distinct().withColumn("has_skill", F.lit(True))
-    tagged = tables.links.join(jobs, "job_id", "left").join(skills, "skill_id", "left")
+    counted = tables.links.groupBy("job_id", "skill_id").agg(F.count("*").alias("copies"))
     valid = F.col("has_job").isNotNull() & F.col("has_skill").isNotNull()
-    orphans = tagged.where(~valid).select(
-        "job_id", "skill_id", F.lit("orphan").alias("reason"), F.lit(1).cast("long").alias("copy")
+    checked = (
+        counted.join(jobs, "job_id", "left")
+        .join(skills, "skill_id", "left")
+        .select("job_id", "skill_id", "copies", valid.alias("valid"))
     )
-    pairs = tagged.where(valid).groupBy("job_id", "skill_id").agg(F.count("*").alias("copies"))
-    repeats = pairs.where(F.col("copies") > 1).select(
+    run = ResultStore(tables.spark, out_dir).begin()
+    checked = run.write("links_checked", checked)
+    orphans = checked.where(~F.col("valid")).select(
+        "job_id",
+        "skill_id",
+        F.lit("orphan").alias("reason"),
+        F.explode(F.array_repeat(F.lit(1).cast("long"), F.col("copies").cast("int"))).alias("copy"),
+    )
+    repeats = checked.where(F.col("valid") & (F.col("copies") > 1)).select(
         "job_id", "skill_id", F.lit("repeat").alias("reason"), F.explode(F.sequence(F.lit(2).cast("long"), "copies")).alias("copy")
     )
-    run = ResultStore(tables.spark, out_dir).begin()
-    clean = run.write("links", pairs.select("job_id", "skill_id"))
+    clean = run.write("links", checked.where(F.col("valid")).select("job_id", "skill_id"))
     run.write("links_quarantine", orphans.unionByName(repeats))
     run.commit()
     return clean
