@@ -33,10 +33,11 @@ def _split_keyed(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     return kept, dups.unionByName(nulls)
 
 
-def validate(postings: DataFrame, catalog: DataFrame, links: DataFrame) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """Kept and quarantined rows per table, for already conformed tables."""
-    kept_postings, bad_postings = _split_keyed(postings, "job_id")
-    kept_catalog, bad_catalog = _split_keyed(catalog, "skill_id")
+def check_links(
+    links: DataFrame, kept_postings: DataFrame, kept_catalog: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Kept and quarantined bridge rows, checked against the kept posting and catalogue
+    ids (for a loading job, the tables it has just written)."""
     both = links.where(F.col("job_id").isNotNull() & F.col("skill_id").isNotNull())
     jobs = kept_postings.select("job_id").withColumn("has_job", F.lit(True))
     skills = kept_catalog.select("skill_id").withColumn("has_skill", F.lit(True))
@@ -52,11 +53,17 @@ def validate(postings: DataFrame, catalog: DataFrame, links: DataFrame) -> dict[
         .select("job_id", "skill_id", reason.alias("reason"))
     )
     null_ids = links.where(F.col("job_id").isNull() | F.col("skill_id").isNull()).withColumn("reason", F.lit("null id"))
-    return {
-        POSTINGS: (kept_postings, bad_postings),
-        CATALOG: (kept_catalog, bad_catalog),
-        LINKS: (kept_links, orphans.unionByName(null_ids)),
-    }
+    return kept_links, orphans.unionByName(null_ids)
+
+
+def _report_row(name: str, kept: DataFrame, bad: DataFrame) -> DataFrame:
+    flags = kept.select(F.lit(True).alias("kept")).unionByName(bad.select(F.lit(False).alias("kept")))
+    return flags.agg(
+        F.lit(name).alias("table_name"),
+        F.count("*").alias("rows_read"),
+        F.count_if("kept").alias("rows_kept"),
+        F.count_if(~F.col("kept")).alias("rows_quarantined"),
+    )
 
 
 def load_job_tables(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
@@ -65,23 +72,20 @@ def load_job_tables(spark: SparkSession, base_dir: str, out_dir: str) -> DataFra
     Kept rows are written as typed tables ``<table>`` and rejected rows as
     ``<table>_quarantine`` (with ``reason``) in a new run of the store at ``out_dir``.
     The report has one row per table: ``rows_read = rows_kept + rows_quarantined``,
-    counted from what was written.
+    counted from what was written. Postings and catalogue are written first and the
+    bridge is checked against those written tables, so the repeated-id checks run once.
     """
     raw = {name: validated_table(spark, base_dir, name) for name in SCHEMAS}
-    parts = validate(raw[POSTINGS], raw[CATALOG], raw[LINKS])
     run = ResultStore(spark, out_dir).begin()
+    written = {}
+    for name, key in ((POSTINGS, "job_id"), (CATALOG, "skill_id")):
+        kept, bad = _split_keyed(raw[name], key)
+        written[name] = (run.write(name, kept), run.write(f"{name}_quarantine", bad))
+    kept_links, bad_links = check_links(raw[LINKS], written[POSTINGS][0], written[CATALOG][0])
+    written[LINKS] = (run.write(LINKS, kept_links), run.write(f"{LINKS}_quarantine", bad_links))
     report = None
     for name in (POSTINGS, CATALOG, LINKS):
-        kept, bad = parts[name]
-        kept = run.write(name, kept)
-        bad = run.write(f"{name}_quarantine", bad)
-        flags = kept.select(F.lit(True).alias("kept")).unionByName(bad.select(F.lit(False).alias("kept")))
-        row = flags.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("rows_read"),
-            F.count_if("kept").alias("rows_kept"),
-            F.count_if(~F.col("kept")).alias("rows_quarantined"),
-        )
+        row = _report_row(name, *written[name])
         report = row if report is None else report.unionByName(row)
     report = run.write("load_report", report)
     run.commit()
