@@ -272,6 +272,10 @@ def remote_pay_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     return pay.remote_pay_gap(_t(spark, base_dir))
 
 
+def monthly_skill_salary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pay.monthly_skill_salary(_t(spark, base_dir))
+
+
 def salary_by_skill_from_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit of the salary model over all roles, on training and held-out postings."""
     return model.salary_model_fit(_t(spark, base_dir))

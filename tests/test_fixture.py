@@ -331,3 +331,18 @@ def test_schedule_mix_by_role(t):
         ("Data Scientist", "Full-time", 4, 6, 66.67),
         ("Senior Data Scientist", "Full-time", 1, 1, 100.0),
     ]
+
+
+def test_monthly_skill_salary(t):
+    # Salaried in-scope postings: 1 in December; 2 and 3 in January; 5 (no skills) and
+    # 6 in March. Post 1 asks for ruby under two ids and post 2 for sql twice.
+    got = sorted(rows(pay.monthly_skill_salary(t)), key=lambda r: (r[0], r[1]))
+    assert got == [
+        (date(2022, 12, 1), "python", 1, 100001),
+        (date(2022, 12, 1), "ruby", 1, 100001),
+        (date(2022, 12, 1), "sql", 1, 100001),
+        (date(2023, 1, 1), "python", 2, 90001),
+        (date(2023, 1, 1), "ruby", 1, 80000),
+        (date(2023, 1, 1), "sql", 1, 100001),
+        (date(2023, 3, 1), "elixir", 1, 250000),
+    ]
