@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hiresight.functions.dates import month_of
 from hiresight.functions.numeric import exact_pct
 from hiresight.operators.links import named_links, posting_skill_link_counts, posting_skill_pairs
-from hiresight.operators.trend import partial_months
+from hiresight.operators.trend import monthly_counts, partial_months
 from hiresight.sources.tables import JobTables, in_scope
 
 TOP_DEMAND_SKILLS_SQL = """
@@ -190,6 +190,24 @@ SELECT skills, first_month, first_demand, last_month, last_demand,
 FROM counted
 """
 
+MONTHLY_SKILL_SHARE_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT l.job_id, c.skills,
+         CAST(date_trunc('month', CAST(p.job_posted_date AS DATE)) AS DATE) AS month_posted
+  FROM skills_job_dim l
+  JOIN skills_dim c ON l.skill_id = c.skill_id
+  JOIN job_postings_fact p ON l.job_id = p.job_id
+  WHERE p.job_title_short = 'Data Scientist'),
+counted AS (SELECT month_posted, skills, count(*) AS demand_count FROM pairs GROUP BY 1, 2),
+months AS (
+  SELECT CAST(date_trunc('month', CAST(job_posted_date AS DATE)) AS DATE) AS month_posted,
+         count(*) AS month_postings
+  FROM job_postings_fact WHERE job_title_short = 'Data Scientist' GROUP BY 1)
+SELECT c.month_posted, c.skills, c.demand_count, m.month_postings,
+       (c.demand_count * 20000 + m.month_postings) // (2 * m.month_postings) / 100.0 AS share_pct
+FROM counted c JOIN months m ON c.month_posted IS NOT DISTINCT FROM m.month_posted
+"""
+
 POSTING_SKILL_COUNTS_SQL = """
 WITH pairs AS (
   SELECT DISTINCT l.job_id, c.skills
@@ -435,3 +453,24 @@ def skill_demand_growth(tables: JobTables, role: str | None = "Data Scientist",
         change.alias("change"),
         exact_pct(change, "first_demand").alias("change_pct"),
     ).orderBy(F.desc("change"), F.asc_nulls_last("skills"))
+
+
+def monthly_skill_share(tables: JobTables, role: str | None = "Data Scientist") -> DataFrame:
+    """Per calendar month and skill name, demand as an exact percentage of that month's
+    in-scope postings (those without skills included), so a shrinking market does not
+    read as falling demand for a skill.
+
+    The month totals are one row per month; the join to them is on the month (null for
+    undated postings, matched null-safely) and Spark broadcasts the totals by size.
+    """
+    demand = monthly_skill_demand(tables, role)
+    totals = monthly_counts(in_scope(tables, role)).select(
+        F.col("month_posted").alias("total_month"), F.col("job_count").alias("month_postings")
+    )
+    return demand.join(totals, demand["month_posted"].eqNullSafe(totals["total_month"])).select(
+        "month_posted",
+        "skills",
+        "demand_count",
+        "month_postings",
+        exact_pct("demand_count", "month_postings").alias("share_pct"),
+    )

@@ -183,6 +183,10 @@ def skill_demand_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     return demand.skill_demand_growth(_t(spark, base_dir))
 
 
+def monthly_skill_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return demand.monthly_skill_share(_t(spark, base_dir))
+
+
 def skill_stacks(spark: SparkSession, base_dir: str) -> DataFrame:
     return stacks.skill_stacks(_t(spark, base_dir))
 

@@ -346,3 +346,19 @@ def test_monthly_skill_salary(t):
         (date(2023, 1, 1), "sql", 1, 100001),
         (date(2023, 3, 1), "elixir", 1, 250000),
     ]
+
+
+def test_monthly_skill_share(t):
+    # In-scope postings: one in December, three in January (2, 3, 4), two in March (5
+    # without skills, 6); the share divides by all of them.
+    got = sorted(rows(demand.monthly_skill_share(t)), key=lambda r: (r[0], r[1]))
+    assert got == [
+        (date(2022, 12, 1), "python", 1, 1, 100.0),
+        (date(2022, 12, 1), "ruby", 1, 1, 100.0),
+        (date(2022, 12, 1), "sql", 1, 1, 100.0),
+        (date(2023, 1, 1), "python", 3, 3, 100.0),
+        (date(2023, 1, 1), "r", 1, 3, 33.33),
+        (date(2023, 1, 1), "ruby", 1, 3, 33.33),
+        (date(2023, 1, 1), "sql", 1, 3, 33.33),
+        (date(2023, 3, 1), "elixir", 1, 2, 50.0),
+    ]
