@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiresight.functions.dates import date_of
-from hiresight.functions.numeric import exact_pct
+from hiresight.functions.numeric import exact_pct, whole_mean
 from hiresight.operators.links import posting_skill_link_counts, salaried_skill_links
-from hiresight.sources.tables import JobTables
+from hiresight.sources.tables import JobTables, in_scope
 
 DUPLICATE_SKILL_NAMES_SQL = """
 SELECT skills, count(*) AS id_count
@@ -113,6 +113,21 @@ SELECT job_title_short, job_schedule_type, postings, CAST(role_postings AS BIGIN
 FROM totals
 """
 
+LOCATION_DEMAND_SQL = """
+WITH s AS (SELECT * FROM job_postings_fact WHERE job_title_short = 'Data Scientist'),
+total AS (SELECT count(*) AS n FROM s)
+SELECT job_location, count(*) AS postings,
+       (count(*) * 20000 + any_value(total.n)) // (2 * any_value(total.n)) / 100.0 AS share_pct,
+       count(salary_year_avg) AS salaried,
+       CASE WHEN count(salary_year_avg) > 0 THEN
+         CAST((2 * CAST(sum(salary_year_avg) * 1000000 AS HUGEINT) + count(salary_year_avg) * 1000000)
+              // (2 * count(salary_year_avg) * 1000000) AS BIGINT) END AS avg_salary
+FROM s, total
+GROUP BY job_location
+ORDER BY postings DESC, job_location ASC NULLS LAST
+LIMIT 20
+"""
+
 DEMAND_DEDUP_IMPACT_SQL = """
 WITH links AS (
   SELECT l.job_id, c.skills
@@ -291,6 +306,35 @@ def role_variants(tables: JobTables) -> DataFrame:
     )
 
 
+def location_demand(tables: JobTables, role: str | None = "Data Scientist", k: int = 20) -> DataFrame:
+    """The ``k`` locations with the most in-scope postings: postings, their exact share
+    of the role, salaried postings and their exact whole mean salary (null when none).
+
+    A null location is a group of its own; the remote location (``"Anywhere"``) ranks
+    like any other. One aggregate per location, combined map-side, so a location holding
+    most postings costs one row per map task; the role total is a scalar subquery.
+    Ties go to the location that sorts first, null last.
+    """
+    scoped = in_scope(tables, role)
+    total = scoped.agg(F.count("*")).scalar()
+    per_location = scoped.groupBy("job_location").agg(
+        F.count("*").alias("postings"),
+        F.count("salary_year_avg").alias("salaried"),
+        F.sum("salary_year_avg").alias("total"),
+    )
+    return (
+        per_location.select(
+            "job_location",
+            "postings",
+            exact_pct("postings", total).alias("share_pct"),
+            "salaried",
+            F.when(F.col("salaried") > 0, whole_mean("total", "salaried")).alias("avg_salary"),
+        )
+        .orderBy(F.desc("postings"), F.asc_nulls_last("job_location"))
+        .limit(k)
+    )
+
+
 def dataset_profile(tables: JobTables) -> DataFrame:
     """Per role: postings, salaried postings and their share, first and last posting date."""
     day = date_of("job_posted_date")

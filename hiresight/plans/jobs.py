@@ -94,6 +94,10 @@ def schedule_mix_by_role(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.schedule_mix_by_role(_t(spark, base_dir))
 
 
+def location_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.location_demand(_t(spark, base_dir))
+
+
 def demand_dedup_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.demand_dedup_impact(_t(spark, base_dir))
 

@@ -362,3 +362,13 @@ def test_monthly_skill_share(t):
         (date(2023, 1, 1), "sql", 1, 3, 33.33),
         (date(2023, 3, 1), "elixir", 1, 2, 50.0),
     ]
+
+
+def test_location_demand(t):
+    # Six in-scope postings: four remote (4 unsalaried), one in Madrid, one without a
+    # location; posting 7 belongs to another role.
+    assert rows(quality.location_demand(t)) == [
+        ("Anywhere", 4, 66.67, 3, 166667),
+        ("Madrid", 1, 16.67, 1, 80000),
+        (None, 1, 16.67, 1, 250000),
+    ]

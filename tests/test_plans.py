@@ -13,7 +13,7 @@ SQL_ONLY = [
     "salary_distribution_by_skill", "optimal_skills", "dq_double_linked_postings", "dq_duplicate_links",
     "skill_pair_cooccurrence_all", "demand_pay_segments", "skill_demand_share", "salary_outlier_postings",
     "skill_salary_premium", "remote_pay_gap", "skill_demand_growth", "schedule_mix_by_role",
-    "monthly_skill_salary", "monthly_skill_share",
+    "monthly_skill_salary", "monthly_skill_share", "location_demand",
 ]
 
 
