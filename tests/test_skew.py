@@ -151,3 +151,43 @@ def test_skill_demand_growth_by_brute_force(data):
         for name, (a, b) in per_name.items()
     ]
     assert_same_rows(demand.skill_demand_growth(t).collect(), expected)
+
+
+def test_location_demand_by_brute_force(data):
+    postings, _, t = data
+    scoped = [p for p in postings if p[1] == HOT_ROLE]
+    groups = defaultdict(list)
+    for p in scoped:
+        groups[p[2]].append(p[4])
+    expected = []
+    for loc, salaries in groups.items():
+        paid = [s for s in salaries if s is not None]
+        expected.append(
+            (loc, len(salaries), _pct(len(salaries), len(scoped)), len(paid),
+             _whole(sum(paid, Decimal(0)), len(paid)) if paid else None)
+        )
+    expected.sort(key=lambda r: (-r[1], r[0] is None, r[0] or ""))
+    assert [tuple(r) for r in quality.location_demand(t).collect()] == expected[:20]
+
+
+def test_monthly_skill_share_by_brute_force(data):
+    postings, links, t = data
+    names = _names_per_posting(postings, links)
+    scoped = [p for p in postings if p[1] == HOT_ROLE]
+    month = {p[0]: p[5].date().replace(day=1) for p in scoped}
+    totals = Counter(month.values())
+    counts = Counter((month[j], n) for j in month for n in names[j])
+    expected = [(m, n, c, totals[m], _pct(c, totals[m])) for (m, n), c in counts.items()]
+    assert_same_rows(demand.monthly_skill_share(t).collect(), expected)
+
+
+def test_monthly_skill_salary_by_brute_force(data):
+    postings, links, t = data
+    names = _names_per_posting(postings, links)
+    groups = defaultdict(list)
+    for p in postings:
+        if p[1] == HOT_ROLE and p[4] is not None:
+            for n in names[p[0]]:
+                groups[(p[5].date().replace(day=1), n)].append(p[4])
+    expected = [(m, n, len(v), _whole(sum(v, Decimal(0)), len(v))) for (m, n), v in groups.items()]
+    assert_same_rows(pay.monthly_skill_salary(t).collect(), expected)
