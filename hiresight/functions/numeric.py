@@ -4,8 +4,8 @@ Percentages and means are computed in decimal arithmetic and rounded half away f
 before they become doubles, so 23 / 160 gives 14.38 and not the 14.37 a double gives.
 
 Precisions are chosen so that Spark's decimal division keeps enough scale for the
-rounding to be exact: counts are cast to ``decimal(18,0)`` (division keeps 16 places),
-salary sums to ``decimal(24,6)`` and their counts to ``decimal(12,0)`` (division keeps 19
+rounding to be exact: counts are cast to ``decimal(18,0)`` and the factor of 100 to
+``decimal(3,0)`` (division keeps 16 places), salary sums to ``decimal(24,6)`` and their counts to ``decimal(12,0)`` (division keeps 19
 places). A ratio of two integers, or a salary sum over a count, is then never within the
 remaining rounding error of a half unless it is exactly on it.
 """
@@ -29,10 +29,15 @@ def exact_ratio(numer: str | Column, denom: str | Column, places: int = 2, scale
 
     Null when either side is null or ``denom`` is zero.
     """
-    num = _c(numer).cast(_COUNT) * F.lit(scale).cast("decimal(10,0)")
+    num = _c(numer).cast(_COUNT) * F.lit(scale).cast("decimal(3,0)")
     return F.round(F.try_divide(num, _c(denom).cast(_COUNT)), places).cast("double")
 
 
+def share_of(share: float, count: str | Column) -> Column:
+    """``share × count`` as a decimal, so that a count exactly at the limit compares as equal."""
+    return F.lit(str(share)).cast("decimal(12,9)") * _c(count).cast(_COUNT)
+
+
 def exact_pct(numer: str | Column, denom: str | Column, places: int = 2) -> Column:
     """Percentage ``100 × numer / denom`` of two counts, exact then rounded half away from zero."""
     return exact_ratio(numer, denom, places, 100)

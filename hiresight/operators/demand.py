@@ -31,23 +31,6 @@ ORDER BY demand_count DESC, skills ASC NULLS LAST
 LIMIT 5
 """
 
-SKILL_COOCCURRENCE_SQL = """
-WITH pairs AS (
-  SELECT DISTINCT l.job_id, c.skills
-  FROM skills_job_dim l
-  JOIN skills_dim c ON l.skill_id = c.skill_id
-  JOIN job_postings_fact p ON l.job_id = p.job_id
-  WHERE p.job_title_short = 'Data Scientist'),
-anchor AS (
-  SELECT skills FROM pairs GROUP BY skills
-  ORDER BY count(*) DESC, skills ASC NULLS LAST LIMIT 1)
-SELECT a.skills AS skill_a, b.skills AS skill_b, count(*) AS co_occurrence_count
-FROM pairs a JOIN pairs b ON a.job_id = b.job_id AND a.skills <> b.skills
-WHERE a.skills = (SELECT skills FROM anchor)
-GROUP BY a.skills, b.skills
-ORDER BY co_occurrence_count DESC, skill_b ASC
-"""
-
 COOCCURRENCE_DEDUP_IMPACT_SQL = """
 WITH counts AS (
   SELECT l.job_id, c.skills, count(*) AS n
@@ -332,7 +315,10 @@ def skill_companion_rate(tables: JobTables, role: str | None = "Data Scientist")
 
 
 def skill_pair_cooccurrence_all(
-    tables: JobTables, role: str | None = "Data Scientist", min_postings: int = 1
+    tables: JobTables,
+    role: str | None = "Data Scientist",
+    min_postings: int = 1,
+    pairs: DataFrame | None = None,
 ) -> DataFrame:
     """Postings per unordered pair of different skill names, for pairs with at least
     ``min_postings`` postings.
@@ -342,7 +328,8 @@ def skill_pair_cooccurrence_all(
     posting is bounded by the catalogue, not by the data) and partially aggregated in
     the same stage, so only per-task pair counts are shuffled.
     """
-    pairs = posting_skill_pairs(tables, role).where(F.col("skills").isNotNull())
+    pairs = posting_skill_pairs(tables, role) if pairs is None else pairs
+    pairs = pairs.where(F.col("skills").isNotNull())
     left = pairs.select("job_id", F.col("skills").alias("skill_a"))
     right = pairs.select("job_id", F.col("skills").alias("skill_b"))
     return (
@@ -394,15 +381,17 @@ def skill_demand_share(tables: JobTables, role: str | None = "Data Scientist") -
     return skill_demand(tables, role).withColumn("share_pct", exact_pct("demand_count", total))
 
 
-def skill_demand_approx(tables: JobTables, role: str | None = "Data Scientist", rsd: float = 0.01) -> DataFrame:
+def skill_demand_approx(tables: JobTables, role: str | None = "Data Scientist", lg_k: int = 14) -> DataFrame:
     """Approximate distinct in-scope postings per skill name, for very large postings sets.
 
-    HyperLogLog++ sketches per name replace the ``(job_id, name)`` deduplication, so the
+    HyperLogLog sketches per name replace the ``(job_id, name)`` deduplication, so the
     bridge is aggregated map-side into fixed-size sketches and never shuffled by posting
-    for this count. Relative standard deviation ``rsd`` (1 % by default).
+    for this count. ``2 ** lg_k`` registers: under 1 % standard error,
+    and near exact for small counts. On tables that fit a few executors the exact
+    ``skill_demand`` is as fast.
     """
     links = named_links(tables, in_scope(tables, role))
-    return links.groupBy("skills").agg(F.approx_count_distinct("job_id", rsd).cast("double").alias("approx_demand"))
+    return links.groupBy("skills").agg(F.hll_sketch_estimate(F.hll_sketch_agg("job_id", F.lit(lg_k))).cast("double").alias("approx_demand"))
 
 
 def posting_skill_counts(tables: JobTables, role: str | None = "Data Scientist") -> DataFrame:

@@ -49,41 +49,43 @@ def salary_features(tables: JobTables, role: str | None = None) -> DataFrame:
         "role",
         "schedule",
         "salary",
-        F.coalesce("names", F.array().cast("array<string>")).alias("names"),
+        F.coalesce("names", F.array(F.lit("(none)"))).alias("names"),
         F.when(bucket < HELD_OUT_PERCENT, "test").otherwise("train").alias("split"),
     )
 
 
 REG_PARAMS = [0.01, 0.1, 1.0]
+FIT_SCHEMA = "split string, postings long, rmse double, mae double, r2 double, baseline_rmse double"
 
 
-def salary_pipeline(min_postings: int = 2) -> tuple[Pipeline, LinearRegression]:
-    """Feature encoding and a linear regression with Huber loss as one Spark ML pipeline.
+def encode_features(train: DataFrame, data: DataFrame) -> DataFrame:
+    """``data`` with a vector ``features``; the encoders learn from ``train`` alone.
 
-    The label is salary in thousands. The Huber loss is quadratic near the fit and
-    linear far from it, so the few very high or very low salaries do not pull the
-    coefficients the way squared error would.
+    Every skill name seen there has a place, however rare.
     """
-    lr = LinearRegression(featuresCol="features", labelCol="salary_k", loss="huber")
-    pipeline = Pipeline(
+    names = train.select(F.explode("names").alias("name")).distinct().count()
+    encoders = Pipeline(
         stages=[
             StringIndexer(inputCols=["role", "schedule"], outputCols=["role_ix", "schedule_ix"], handleInvalid="keep"),
             OneHotEncoder(inputCols=["role_ix", "schedule_ix"], outputCols=["role_vec", "schedule_vec"], handleInvalid="keep"),
-            CountVectorizer(inputCol="names", outputCol="names_vec", binary=True, minDF=float(min_postings)),
+            CountVectorizer(inputCol="names", outputCol="names_vec", binary=True, minDF=1.0, vocabSize=names),
             VectorAssembler(inputCols=["names_vec", "role_vec", "schedule_vec"], outputCol="features"),
-            lr,
         ]
     )
-    return pipeline, lr
+    return encoders.fit(train).transform(data)
 
 
 def fit_salary_model(train: DataFrame, reg_params: list[float] | None = None):
-    """Fit the pipeline, choosing the regularisation on a validation part of ``train``."""
-    pipeline, lr = salary_pipeline()
-    grid = ParamGridBuilder().addGrid(lr.regParam, reg_params or REG_PARAMS).build()
+    """Fit a linear regression with Huber loss on encoded features.
+
+    The label is salary in thousands. The loss is quadratic near the fit and linear far
+    from it, so the few very high or very low salaries do not pull the coefficients the
+    way squared error would. The regularisation is chosen on a validation part of ``train``.
+    """
+    lr = LinearRegression(featuresCol="features", labelCol="salary_k", loss="huber")
     search = TrainValidationSplit(
-        estimator=pipeline,
-        estimatorParamMaps=grid,
+        estimator=lr,
+        estimatorParamMaps=ParamGridBuilder().addGrid(lr.regParam, reg_params or REG_PARAMS).build(),
         evaluator=RegressionEvaluator(labelCol="salary_k", metricName="rmse"),
         trainRatio=0.8,
         seed=11,
@@ -96,14 +98,18 @@ def salary_model_fit(tables: JobTables, role: str | None = None, reg_params: lis
 
     One row per split: ``postings``, ``rmse``, ``mae`` and ``r2`` of the model, and
     ``baseline_rmse`` of always predicting the training mean. A useful model has a
-    held-out ``rmse`` below the baseline's.
+    held-out ``rmse`` below the baseline's. Without a salaried posting to learn from there
+    are no rows.
     """
     # The encoders, every candidate fit and the scoring each read the features; writing
     # them once to the checkpoint folder joins the bridge once and cuts the lineage.
-    data = salary_features(tables, role).checkpoint()
+    raw = salary_features(tables, role).checkpoint()
+    learnt_from = raw.where(F.col("split") == "train")
+    if learnt_from.isEmpty():
+        return tables.spark.createDataFrame([], FIT_SCHEMA)
+    data = encode_features(learnt_from, raw).select("split", "salary", "features").checkpoint()
     train = data.where(F.col("split") == "train")
-    model = fit_salary_model(train, reg_params)
-    scored = model.transform(data).withColumn("prediction", F.col("prediction") * 1000)
+    scored = fit_salary_model(train, reg_params).transform(data).withColumn("prediction", F.col("prediction") * 1000)
     train_mean = train.agg(F.avg("salary")).scalar()
     err = F.col("salary") - F.col("prediction")
     per_split = scored.groupBy("split").agg(

@@ -37,15 +37,6 @@ GROUP BY job_id, skill_id
 HAVING count(*) > 1
 """
 
-DOUBLE_LINKED_POSTINGS_SQL = """
-SELECT count(DISTINCT a.job_id) AS jobs_linked_to_both_ids
-FROM skills_job_dim a
-JOIN skills_job_dim b ON a.job_id = b.job_id
-JOIN skills_dim sa ON a.skill_id = sa.skill_id
-JOIN skills_dim sb ON b.skill_id = sb.skill_id
-WHERE sa.skills = sb.skills AND a.skill_id < b.skill_id
-"""
-
 ORPHAN_LINKS_SQL = """
 WITH tagged AS (
   SELECT l.job_id, l.skill_id,
@@ -115,17 +106,17 @@ FROM totals
 
 LOCATION_DEMAND_SQL = """
 WITH s AS (SELECT * FROM job_postings_fact WHERE job_title_short = 'Data Scientist'),
-total AS (SELECT count(*) AS n FROM s)
+total AS (SELECT count(*) AS n, count(*) FILTER (job_location = 'Anywhere') AS remote FROM s)
 SELECT job_location, count(*) AS postings,
        (count(*) * 20000 + any_value(total.n)) // (2 * any_value(total.n)) / 100.0 AS share_pct,
        count(salary_year_avg) AS salaried,
        CASE WHEN count(salary_year_avg) > 0 THEN
          CAST((2 * CAST(sum(salary_year_avg) * 1000000 AS HUGEINT) + count(salary_year_avg) * 1000000)
-              // (2 * count(salary_year_avg) * 1000000) AS BIGINT) END AS avg_salary
+              // (2 * count(salary_year_avg) * 1000000) AS BIGINT) END AS avg_salary,
+       (any_value(total.remote) * 20000 + any_value(total.n)) // (2 * any_value(total.n)) / 100.0 AS remote_share_pct
 FROM s, total
 GROUP BY job_location
 ORDER BY postings DESC, job_location ASC NULLS LAST
-LIMIT 20
 """
 
 DEMAND_DEDUP_IMPACT_SQL = """
@@ -282,8 +273,8 @@ def postings_without_skills(tables: JobTables) -> DataFrame:
 
 
 def fold_role(col: str = "job_title_short"):
-    """Role text with surrounding white space removed and lower-cased."""
-    return F.lower(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))
+    """Role text with surrounding white space, also non-breaking, removed and lower-cased."""
+    return F.lower(F.regexp_replace(F.col(col), r"(?U)^\s+|\s+$", ""))
 
 
 def role_variants(tables: JobTables) -> DataFrame:
@@ -306,9 +297,10 @@ def role_variants(tables: JobTables) -> DataFrame:
     )
 
 
-def location_demand(tables: JobTables, role: str | None = "Data Scientist", k: int = 20) -> DataFrame:
-    """The ``k`` locations with the most in-scope postings: postings, their exact share
-    of the role, salaried postings and their exact whole mean salary (null when none).
+def location_demand(tables: JobTables, role: str | None = "Data Scientist", k: int | None = None) -> DataFrame:
+    """In-scope postings per location: their exact share of the role, salaried postings and
+    their exact whole mean salary (null when none), the busiest location first. ``k`` keeps
+    the first ones only. ``remote_share_pct`` repeats the remote share of the whole role.
 
     A null location is a group of its own; the remote location (``"Anywhere"``) ranks
     like any other. One aggregate per location, combined map-side, so a location holding
@@ -317,22 +309,24 @@ def location_demand(tables: JobTables, role: str | None = "Data Scientist", k: i
     """
     scoped = in_scope(tables, role)
     total = scoped.agg(F.count("*")).scalar()
+    remote = scoped.agg(F.count_if(F.col("job_location") == F.lit("Anywhere"))).scalar()
     per_location = scoped.groupBy("job_location").agg(
         F.count("*").alias("postings"),
         F.count("salary_year_avg").alias("salaried"),
         F.sum("salary_year_avg").alias("total"),
     )
-    return (
+    ordered = (
         per_location.select(
             "job_location",
             "postings",
             exact_pct("postings", total).alias("share_pct"),
             "salaried",
             F.when(F.col("salaried") > 0, whole_mean("total", "salaried")).alias("avg_salary"),
+            exact_pct(remote, total).alias("remote_share_pct"),
         )
         .orderBy(F.desc("postings"), F.asc_nulls_last("job_location"))
-        .limit(k)
     )
+    return ordered if k is None else ordered.limit(k)
 
 
 def dataset_profile(tables: JobTables) -> DataFrame:

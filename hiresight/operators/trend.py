@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiresight.functions.dates import month_of
-from hiresight.functions.numeric import exact_pct, exact_ratio, whole_mean
+from hiresight.functions.numeric import exact_pct, exact_ratio, share_of, whole_mean
 from hiresight.sources.tables import JobTables, in_scope, salaried
 
 MONTHLY_DEMAND_TREND_SQL = """
@@ -138,7 +138,9 @@ def partial_months(tables: JobTables, role: str | None = "Data Scientist", min_s
     edge = (F.col("month_posted") == F.min("month_posted").over(every)) | (
         F.col("month_posted") == F.max("month_posted").over(every)
     )
-    thin = F.col("job_count") < F.lit(float(min_share)) * F.median("job_count").over(every)
+    # The median of counts is a whole or a half number, so twice the median is whole.
+    twice_median = (2 * F.median("job_count").over(every)).cast("long")
+    thin = (2 * F.col("job_count")).cast("decimal(18,0)") < share_of(min_share, twice_median)
     return counts.select("month_posted", "job_count", (edge & thin).alias("is_partial")).orderBy("month_posted")
 
 

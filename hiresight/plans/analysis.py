@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiresight.operators import demand, pay, quality, trend
@@ -113,32 +113,25 @@ def clean_links(tables: JobTables, out_dir: str) -> DataFrame:
     copy of a kept pair, one row per extra copy). Cleaning a clean bridge gives the same
     rows.
 
-    The bridge is read once: its rows are counted per pair (combined map-side), each
-    pair is checked against the posting and catalogue ids, and the checked pairs are
-    written as ``links_checked``. Both outputs are then read from that table, so the
-    joins run once and a lost executor does not redo them.
+    Each bridge row is checked against the posting and catalogue ids and numbered among its
+    copies, and the rows are written as ``links_checked``. The numbering needs a pair's rows
+    together, which the join on ``job_id`` has already seen to. Both outputs are read from
+    that table, so the joins run once and a lost executor does not redo them.
     """
     jobs = tables.postings.select("job_id").distinct().withColumn("has_job", F.lit(True))
     skills = tables.catalog.select("skill_id").distinct().withColumn("has_skill", F.lit(True))
-    counted = tables.links.groupBy("job_id", "skill_id").agg(F.count("*").alias("copies"))
     valid = F.col("has_job").isNotNull() & F.col("has_skill").isNotNull()
+    same_pair = Window.partitionBy("job_id", "skill_id").orderBy(F.lit(1))
     checked = (
-        counted.join(jobs, "job_id", "left")
+        tables.links.join(jobs, "job_id", "left")
         .join(skills, "skill_id", "left")
-        .select("job_id", "skill_id", "copies", valid.alias("valid"))
+        .select("job_id", "skill_id", valid.alias("valid"), F.row_number().over(same_pair).cast("long").alias("copy"))
     )
     run = ResultStore(tables.spark, out_dir).begin()
     checked = run.write("links_checked", checked)
-    orphans = checked.where(~F.col("valid")).select(
-        "job_id",
-        "skill_id",
-        F.lit("orphan").alias("reason"),
-        F.explode(F.array_repeat(F.lit(1).cast("long"), F.col("copies").cast("int"))).alias("copy"),
-    )
-    repeats = checked.where(F.col("valid") & (F.col("copies") > 1)).select(
-        "job_id", "skill_id", F.lit("repeat").alias("reason"), F.explode(F.sequence(F.lit(2).cast("long"), "copies")).alias("copy")
-    )
-    clean = run.write("links", checked.where(F.col("valid")).select("job_id", "skill_id"))
-    run.write("links_quarantine", orphans.unionByName(repeats))
+    first = F.col("valid") & (F.col("copy") == 1)
+    clean = run.write("links", checked.where(first).select("job_id", "skill_id"))
+    reason = F.when(F.col("valid"), "repeat").otherwise("orphan")
+    run.write("links_quarantine", checked.where(~first).select("job_id", "skill_id", reason.alias("reason"), "copy"))
     run.commit()
     return clean

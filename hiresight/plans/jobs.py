@@ -26,6 +26,8 @@ from hiresight.sources.tables import (
     SCHEMAS,
     read_job_tables,
     read_table,
+    role_is,
+    table_version,
 )
 from hiresight.streaming import jobs as streams
 from hiresight.streaming.sinks import table_stream
@@ -310,11 +312,14 @@ def clean_links(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Streams: each table is read as a stream of its Parquet files
 def _stream(spark: SparkSession, base_dir: str, table: str):
-    return table_stream(spark, base_dir, SCHEMAS[table], glob=f"{table}.parquet")
+    # In braces the path is a pattern, which a stream follows to one file or to a folder.
+    return table_stream(spark, f"{base_dir.rstrip('/')}/{{{table}.parquet}}", SCHEMAS[table])
 
 
-def _stream_dirs(spark: SparkSession, job: str, base_dir: str, *params: object) -> tuple[str, str]:
-    root = job_dir(spark, job, input_key(base_dir, *params))
+def _stream_dirs(spark: SparkSession, job: str, base_dir: str, tables: list[str], *params: object) -> tuple[str, str]:
+    """Checkpoint and sink of a job over ``tables``; files replaced since get new ones."""
+    versions = [table_version(spark, base_dir, table) for table in tables]
+    root = job_dir(spark, job, input_key(base_dir, *versions, *params))
     return f"{root}/checkpoint", f"{root}/sink"
 
 
@@ -324,16 +329,17 @@ def _conformed_stream(spark: SparkSession, base_dir: str, table: str) -> DataFra
 
 
 def monthly_demand_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    checkpoint, sink = _stream_dirs(spark, "monthly_demand_stream", base_dir, DEFAULT_ROLE)
+    checkpoint, sink = _stream_dirs(spark, "monthly_demand_stream", base_dir, [POSTINGS], DEFAULT_ROLE)
     streams.run_to_end(streams.start_monthly_demand(_conformed_stream(spark, base_dir, POSTINGS), checkpoint, sink))
     return streams.monthly_demand_view(spark, sink)
 
 
 def skill_demand_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    checkpoint, sink = _stream_dirs(spark, "skill_demand_stream", base_dir, DEFAULT_ROLE)
+    checkpoint, sink = _stream_dirs(spark, "skill_demand_stream", base_dir, [LINKS, POSTINGS, CATALOG], DEFAULT_ROLE)
+    scoped = read_table(spark, base_dir, POSTINGS).where(role_is(DEFAULT_ROLE)).select("job_id")
     query = streams.start_skill_demand(
         _conformed_stream(spark, base_dir, LINKS),
-        read_table(spark, base_dir, POSTINGS),
+        scoped.repartition("job_id").checkpoint(),
         read_table(spark, base_dir, CATALOG),
         checkpoint,
         sink,
@@ -343,12 +349,12 @@ def skill_demand_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dq_duplicate_links_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    checkpoint, sink = _stream_dirs(spark, "dq_duplicate_links_stream", base_dir)
+    checkpoint, sink = _stream_dirs(spark, "dq_duplicate_links_stream", base_dir, [LINKS])
     streams.run_to_end(streams.start_duplicate_links(_conformed_stream(spark, base_dir, LINKS), checkpoint, sink))
     return streams.duplicate_links_view(spark, sink)
 
 
 def top_paying_postings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    checkpoint, sink = _stream_dirs(spark, "top_paying_postings_stream", base_dir, DEFAULT_ROLE)
+    checkpoint, sink = _stream_dirs(spark, "top_paying_postings_stream", base_dir, [POSTINGS], DEFAULT_ROLE)
     streams.run_to_end(streams.start_top_paying(_conformed_stream(spark, base_dir, POSTINGS), checkpoint, sink))
     return streams.top_paying_view(spark, sink)

@@ -11,8 +11,8 @@ reference are not dropped silently: they go to a quarantine table with the reaso
   checks, not removed here).
 
 Repeated ids are found with a partially aggregated count, so a hot id costs one row per
-map task; the rows of such ids are then picked out with a join that adaptive execution
-may split when one id is skewed.
+map task; a join that adaptive execution may split then tags their rows. Tagged rows are
+written once, and the kept and the quarantined table come from there.
 """
 
 from __future__ import annotations
@@ -20,40 +20,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiresight.sources.store import ResultStore
+from hiresight.sources.store import ResultStore, Run
 from hiresight.sources.tables import CATALOG, LINKS, POSTINGS, SCHEMAS, validated_table
 
 
-def _split_keyed(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def check_keys(df: DataFrame, key: str) -> DataFrame:
+    """``df`` with ``reason``: why a row's key is no key, null for rows to keep."""
     present = df.where(F.col(key).isNotNull())
-    repeated = present.groupBy(key).agg(F.count("*").alias("copies")).where(F.col("copies") > 1).select(key)
-    kept = present.join(repeated, key, "left_anti")
-    dups = present.join(repeated, key, "left_semi").withColumn("reason", F.lit(f"repeated {key}"))
-    nulls = df.where(F.col(key).isNull()).withColumn("reason", F.lit(f"null {key}"))
-    return kept, dups.unionByName(nulls)
-
-
-def check_links(
-    links: DataFrame, kept_postings: DataFrame, kept_catalog: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Kept and quarantined bridge rows, checked against the kept posting and catalogue
-    ids (for a loading job, the tables it has just written)."""
-    both = links.where(F.col("job_id").isNotNull() & F.col("skill_id").isNotNull())
+    repeated = present.groupBy(key).agg(F.count("*").alias("copies")).where("copies > 1")
+    reason = F.when(F.col(key).isNull(), f"null {key}").when(F.col("copies").isNotNull(), f"repeated {key}")
+    return df.join(repeated, key, "left").select(*df.columns, reason.alias("reason"))
+
+
+def check_links(links: DataFrame, kept_postings: DataFrame, kept_catalog: DataFrame) -> DataFrame:
+    """``links`` with ``reason``: what a row lacks, null for rows to keep. The ids are checked
+    against those of the kept postings and catalogue rows."""
     jobs = kept_postings.select("job_id").withColumn("has_job", F.lit(True))
     skills = kept_catalog.select("skill_id").withColumn("has_skill", F.lit(True))
-    tagged = both.join(jobs, "job_id", "left").join(skills, "skill_id", "left")
-    kept_links = tagged.where(F.col("has_job") & F.col("has_skill")).select("job_id", "skill_id")
+    no_job, no_skill = F.col("has_job").isNull(), F.col("has_skill").isNull()
     reason = (
-        F.when(F.col("has_job").isNull() & F.col("has_skill").isNull(), "missing posting and skill")
-        .when(F.col("has_job").isNull(), "missing posting")
-        .otherwise("missing skill")
-    )
-    orphans = (
-        tagged.where(F.col("has_job").isNull() | F.col("has_skill").isNull())
-        .select("job_id", "skill_id", reason.alias("reason"))
+        F.when(F.col("job_id").isNull() | F.col("skill_id").isNull(), "null id")
+        .when(no_job & no_skill, "missing posting and skill")
+        .when(no_job, "missing posting")
+        .when(no_skill, "missing skill")
     )
-    null_ids = links.where(F.col("job_id").isNull() | F.col("skill_id").isNull()).withColumn("reason", F.lit("null id"))
-    return kept_links, orphans.unionByName(null_ids)
+    tagged = links.join(jobs, "job_id", "left").join(skills, "skill_id", "left")
+    return tagged.select("job_id", "skill_id", reason.alias("reason"))
+
+
+def _write_checked(run: Run, name: str, tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Write the tagged rows once, then the kept and the rejected ones from that table."""
+    checked = run.write(f"{name}_checked", tagged)
+    kept = run.write(name, checked.where("reason is null").drop("reason"))
+    return kept, run.write(f"{name}_quarantine", checked.where("reason is not null"))
 
 
 def _report_row(name: str, kept: DataFrame, bad: DataFrame) -> DataFrame:
@@ -79,10 +78,9 @@ def load_job_tables(spark: SparkSession, base_dir: str, out_dir: str) -> DataFra
     run = ResultStore(spark, out_dir).begin()
     written = {}
     for name, key in ((POSTINGS, "job_id"), (CATALOG, "skill_id")):
-        kept, bad = _split_keyed(raw[name], key)
-        written[name] = (run.write(name, kept), run.write(f"{name}_quarantine", bad))
-    kept_links, bad_links = check_links(raw[LINKS], written[POSTINGS][0], written[CATALOG][0])
-    written[LINKS] = (run.write(LINKS, kept_links), run.write(f"{LINKS}_quarantine", bad_links))
+        written[name] = _write_checked(run, name, check_keys(raw[name], key))
+    checked_links = check_links(raw[LINKS], written[POSTINGS][0], written[CATALOG][0])
+    written[LINKS] = _write_checked(run, LINKS, checked_links)
     report = None
     for name in (POSTINGS, CATALOG, LINKS):
         row = _report_row(name, *written[name])

@@ -143,3 +143,11 @@ def in_scope(tables: JobTables, role: str | None) -> DataFrame:
 def salaried(postings: DataFrame) -> DataFrame:
     """Postings that disclose a yearly salary."""
     return postings.where(F.col("salary_year_avg").isNotNull())
+
+
+def table_version(spark: SparkSession, base_dir: str, table: str) -> str:
+    """A short text that changes when a file of the table is added, removed or replaced."""
+    files = spark.read.format("binaryFile").load(f"{base_dir.rstrip('/')}/{table}.parquet")
+    marks = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    count, total = files.agg(F.count("*"), F.sum(marks)).first()
+    return f"{count}-{total}"

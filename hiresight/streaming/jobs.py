@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hiresight.functions.dates import date_of, month_of
 from hiresight.sources.tables import role_is
-from hiresight.streaming.sinks import append_batch, read_latest_per_key, read_latest_snapshot
+from hiresight.streaming.sinks import append_batch, read_latest_per_key, read_latest_snapshot, read_snapshot
 
 MONTHLY_SCHEMA = T.StructType([T.StructField("month_posted", T.DateType()), T.StructField("job_count", T.LongType())])
 DEMAND_SCHEMA = T.StructType([T.StructField("skills", T.StringType()), T.StructField("demand_count", T.LongType())])
@@ -78,22 +78,21 @@ def monthly_demand_view(spark: SparkSession, sink: str) -> DataFrame:
 
 def start_skill_demand(
     links: DataFrame,
-    postings: DataFrame,
+    scoped: DataFrame,
     catalog: DataFrame,
     checkpoint: str,
     sink: str,
-    role: str | None = "Data Scientist",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep distinct in-scope postings per skill name current as bridge rows arrive.
 
-    ``links`` is a streaming bridge; ``postings`` and ``catalog`` are static tables it is
-    joined to. Each (posting, name) is counted once however many ids or repeated rows
+    ``links`` is a streaming bridge. ``scoped`` holds the ``job_id`` of the postings in scope
+    and ``catalog`` the skill names. Both are read again for every micro-batch, so ``scoped``
+    should be a stored table of ids and not a filter over all postings. Each (posting, name) is counted once however many ids or repeated rows
     connect them, also when the second arrives in a later batch: the stream keeps the
     seen pairs as state.
     """
-    scoped = postings.where(role_is(role)).select("job_id")
-    named = links.join(scoped, "job_id").join(catalog.select("skill_id", "skills"), "skill_id")
+    named = links.join(scoped.select("job_id"), "job_id").join(catalog.select("skill_id", "skills"), "skill_id")
     counts = (
         named.select("job_id", "skills")
         .dropDuplicates(["job_id", "skills"])
@@ -140,7 +139,7 @@ def start_top_paying(
 ) -> StreamingQuery:
     """Keep the ``k`` best-paid postings at ``location`` current as postings arrive.
 
-    Each micro-batch merges its own best ``k`` with the previous snapshot (``k`` rows)
+    Each micro-batch merges its own best ``k`` with the snapshot of the batch before (``k`` rows)
     and appends the new snapshot, which replaces the old one for readers. State is
     therefore ``k`` rows however long the stream runs.
     """
@@ -151,7 +150,7 @@ def start_top_paying(
 
     def write(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        previous = read_latest_snapshot(spark, sink, TOP_SCHEMA, before=batch_id)
+        previous = read_snapshot(spark, sink, TOP_SCHEMA, batch_id - 1)
         merged = df.orderBy(*order).limit(k).unionByName(previous).distinct().orderBy(*order).limit(k)
         append_batch(merged, batch_id, sink)
 

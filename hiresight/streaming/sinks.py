@@ -16,19 +16,16 @@ BATCH = "batch_id"
 
 def table_stream(
     spark: SparkSession,
-    directory: str,
+    path: str,
     schema: T.StructType,
-    glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Read the Parquet files of ``directory`` (optionally only those matching ``glob``)
-    as a stream with a fixed schema."""
+    """Read the Parquet table at ``path``, a folder of files or a pattern that matches a
+    single file or a folder, as a stream with a fixed schema."""
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(directory)
+    return reader.parquet(path)
 
 
 def append_batch(df: DataFrame, batch_id: int, path: str) -> None:
@@ -53,15 +50,24 @@ def read_latest_per_key(spark: SparkSession, path: str, keys: list[str], schema:
     )
 
 
-def read_latest_snapshot(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """The rows of the latest batch of a snapshot sink (optionally of a batch before ``before``)."""
+def read_snapshot(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """The snapshot of one batch, read from its own folder; empty when it wrote no rows."""
+    names = [f.name for f in schema.fields]
+    try:
+        return spark.read.schema(schema).parquet(f"{path}/{BATCH}={batch_id}").select(*names).distinct()
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def read_latest_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of the latest batch of a snapshot sink."""
     try:
         rows = spark.read.parquet(path)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return spark.createDataFrame([], schema)
         raise
-    if before is not None:
-        rows = rows.where(F.col(BATCH) < before)
     last = rows.agg(F.max(BATCH)).scalar()
     return rows.where(F.col(BATCH) == last).select(*[f.name for f in schema.fields]).distinct()

@@ -368,7 +368,7 @@ def test_location_demand(t):
     # Six in-scope postings: four remote (4 unsalaried), one in Madrid, one without a
     # location; posting 7 belongs to another role.
     assert rows(quality.location_demand(t)) == [
-        ("Anywhere", 4, 66.67, 3, 166667),
-        ("Madrid", 1, 16.67, 1, 80000),
-        (None, 1, 16.67, 1, 250000),
+        ("Anywhere", 4, 66.67, 3, 166667, 66.67),
+        ("Madrid", 1, 16.67, 1, 80000, 66.67),
+        (None, 1, 16.67, 1, 250000, 66.67),
     ]

@@ -164,10 +164,45 @@ def test_location_demand_by_brute_force(data):
         paid = [s for s in salaries if s is not None]
         expected.append(
             (loc, len(salaries), _pct(len(salaries), len(scoped)), len(paid),
-             _whole(sum(paid, Decimal(0)), len(paid)) if paid else None)
+             _whole(sum(paid, Decimal(0)), len(paid)) if paid else None,
+             _pct(len(groups["Anywhere"]), len(scoped)))
         )
     expected.sort(key=lambda r: (-r[1], r[0] is None, r[0] or ""))
-    assert [tuple(r) for r in quality.location_demand(t).collect()] == expected[:20]
+    assert [tuple(r) for r in quality.location_demand(t).collect()] == expected
+
+
+def test_double_linked_postings_by_brute_force(data):
+    _, links, t = data
+    name_of = dict(CATALOG)
+    ids = defaultdict(set)
+    for job_id, skill_id in links:
+        if name_of.get(skill_id) is not None:
+            ids[job_id, name_of[skill_id]].add(skill_id)
+    expected = len({job_id for (job_id, _), found in ids.items() if len(found) > 1})
+    assert [tuple(r) for r in quality.double_linked_postings(t).collect()] == [(expected,)]
+
+
+def test_cooccurrence_by_brute_force(data):
+    postings, links, t = data
+    role = {p[0] for p in postings if p[1] == HOT_ROLE}
+    names = {j: n for j, n in _names_per_posting(postings, links).items() if j in role}
+    demand_of = Counter(name for found in names.values() for name in found)
+    anchor = min(demand_of, key=lambda n: (-demand_of[n], n is None, n or ""))
+    others = Counter(n for found in names.values() if anchor in found for n in found if n not in (anchor, None))
+    expected = [(anchor, name, count) for name, count in others.items()]
+    assert_same_rows(demand.skill_cooccurrence(t).collect(), expected)
+
+
+def test_top_paying_by_brute_force(data):
+    postings, links, t = data
+    name_of = dict(CATALOG)
+    paid = [p for p in postings if p[1] == HOT_ROLE and p[2] == "Anywhere" and p[4] is not None]
+    paid.sort(key=lambda p: (-p[4], p[0]))
+    assert [r[0] for r in pay.top_paying_postings(t).collect()] == [p[0] for p in paid]
+    expected = [
+        (p[0], p[1], _whole(p[4], 1), name_of[s]) for p in paid[:10] for j, s in links if j == p[0] and s in name_of
+    ]
+    assert_same_rows(pay.top_paying_posting_skills(t, k=10).collect(), expected)
 
 
 def test_monthly_skill_share_by_brute_force(data):
