@@ -38,7 +38,9 @@ ARROW = {
     "ids_sha256": pa.string(),
     "decoded_sha256": pa.string(),
 }
-MAX_REMEMBERED = 300_000
+MAX_REMEMBERED = 400_000
+LONG_WORD = 500
+NEVER = 1 << 60
 #: White space as the tokenizer's patterns have it, for a character class.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPACES = regex.compile(f"[{WHITE}]+")
@@ -78,8 +80,14 @@ class WordBpe:
             if part in self.special:
                 yield part
             else:
-                # Small sigma is chosen letter by letter, whatever its place in the word.
-                yield from self.pattern.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
+                if not part.isascii():
+                    # Small sigma is chosen letter by letter, whatever its place in the word.
+                    part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
+                part = part.lower()
+                if part.isalpha():
+                    yield part
+                else:
+                    yield from self.pattern.findall(part)
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word: always join the pair that was learned first, leftmost first."""
@@ -87,6 +95,22 @@ class WordBpe:
             return [self.ids[word]]
         parts = [self.letters[b] for b in word.encode()]
         parts[-1] += self.end
+        if len(parts) > LONG_WORD:
+            return [self.ids[part] for part in self._merge_long(parts)]
+        rank = self.ranks.get
+        ranks = [rank(pair, NEVER) for pair in zip(parts, parts[1:])]
+        while ranks and (first := min(ranks)) < NEVER:
+            at = ranks.index(first)
+            parts[at] += parts.pop(at + 1)
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank((parts[at - 1], parts[at]), NEVER)
+            if at < len(ranks):
+                ranks[at] = rank((parts[at], parts[at + 1]), NEVER)
+        return [self.ids[part] for part in parts]
+
+    def _merge_long(self, parts: list[str | None]) -> list[str]:
+        """The same merges from a heap, as scanning a long word for each would take too long."""
         ranks, after, before = self.ranks, [*range(1, len(parts) + 1)], [*range(-1, len(parts) - 1)]
         waiting = [(ranks[p], i, p) for i, p in enumerate(zip(parts, parts[1:])) if p in ranks]
         heapq.heapify(waiting)
@@ -103,7 +127,7 @@ class WordBpe:
                 if left >= 0 and right < len(parts) and (parts[left], parts[right]) in ranks:
                     pair = parts[left], parts[right]
                     heapq.heappush(waiting, (ranks[pair], left, pair))
-        return [self.ids[part] for part in parts if part is not None]
+        return [part for part in parts if part is not None]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The tokens of ``ids`` with a space between, word ends and special tokens included."""
@@ -116,12 +140,12 @@ class Lexicon:
     def __init__(self, path: str):
         with open(path, "rb") as file:
             self.map = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-        sizes = memoryview(self.map)[:40].cast("q")
-        at, parts = 40, []
+        sizes = memoryview(self.map)[:48].cast("q")
+        at, parts = 48, []
         for size in sizes:
             parts.append(memoryview(self.map)[at : at + 4 * size].cast("i"))
             at += 4 * size
-        self.first, self.target, self.output, self.start, self.ids = parts
+        self.first, self.accepts, self.target, self.output, self.start, self.ids = parts
         self.labels = at
 
     @staticmethod
@@ -156,7 +180,7 @@ class Lexicon:
         states.append((opened[0][0], tuple(opened[0][1])))
 
         accepted: list[int] = []
-        first, target, output, labels = array("i", [0]), array("i"), array("i"), bytearray()
+        first, final, target, output, labels = array("i", [0]), array("i"), array("i"), array("i"), bytearray()
         for accepts, edges in states:  # targets come before the states that lead to them
             total = int(accepts)
             for byte, to in edges:
@@ -165,37 +189,30 @@ class Lexicon:
                 output.append(total)
                 total += accepted[to]
             accepted.append(total)
-            first.append(len(labels) if accepts else -len(labels) - 1)
+            first.append(len(labels))
+            final.append(accepts)
         start, ids = array("i", [0]), array("i")
         for _, of_word in words:
             ids.extend(of_word)
             start.append(len(ids))
-        parts = [first, target, output, start, ids]
+        parts = [first, final, target, output, start, ids]
         with open(path, "wb") as file:
             file.write(array("q", map(len, parts)).tobytes())
             for part in parts:
                 file.write(part.tobytes())
             file.write(labels)
 
-    def _edges(self, state: int) -> tuple[int, int, bool]:
-        """First edge, end of the edges, and whether the state accepts: then the end is not negated."""
-        low, high = self.first[state], self.first[state + 1]
-        return (low if low >= 0 else -low - 1), (high if high >= 0 else -high - 1), high >= 0
-
     def get(self, word: str) -> list[int] | None:
         """Ids of ``word``, or None if the lexicon lacks it."""
-        state, entry = len(self.first) - 2, 0
-        data = word.encode()
+        first, labels, find = self.first, self.labels, self.map.find
+        state, entry, data = len(self.accepts) - 1, 0, word.encode()
         for at in range(len(data)):
-            low, high, _ = self._edges(state)
-            edge = self.map.find(data[at : at + 1], self.labels + low, self.labels + high) - self.labels
+            edge = find(data[at : at + 1], labels + first[state], labels + first[state + 1]) - labels
             if edge < 0:
                 return None
             entry += self.output[edge]
             state = self.target[edge]
-        if not self._edges(state)[2]:
-            return None
-        return self.ids[self.start[entry] : self.start[entry + 1]].tolist()
+        return self.ids[self.start[entry] : self.start[entry + 1]].tolist() if self.accepts[state] else None
 
 
 def frequent_words(docs: DataFrame, most: int, text_col: str = "text") -> list[str]:
@@ -241,15 +258,16 @@ class Encoder:
 
     def __init__(self, bpe: WordBpe, lexicon: Lexicon):
         self.bpe, self.lexicon = bpe, lexicon
-        self.ids = Remembered(self._ids)
+        self.ids = Remembered(self._chunk)
+        self.words = Remembered(self._word)
         self.decoded = Remembered(lambda ids: bpe.decode(map(int, ids.split())))
 
-    def _ids(self, chunk: str) -> str:
-        found: list[int] = []
-        for word in self.bpe.words(chunk):
-            known = self.lexicon.get(word)
-            found += self.bpe.merge(word) if known is None else known
-        return " ".join(map(str, found))
+    def _word(self, word: str) -> str:
+        known = self.lexicon.get(word)
+        return " ".join(map(str, self.bpe.merge(word) if known is None else known))
+
+    def _chunk(self, chunk: str) -> str:
+        return " ".join([self.words[word] for word in self.bpe.words(chunk)])
 
     def encode(self, text: str) -> list[str]:
         """Ids of the text, as decimals in one string for each piece between white space."""
