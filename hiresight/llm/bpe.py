@@ -40,6 +40,9 @@ ARROW = {
 }
 MAX_REMEMBERED = 400_000
 LONG_WORD = 500
+#: Ids and ranks take less than this many bits.
+SHIFT = 24
+MASK = (1 << SHIFT) - 1
 NEVER = 1 << 60
 #: White space as the tokenizer's patterns have it, for a character class.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -64,15 +67,19 @@ class WordBpe:
     def __init__(self, definition: str):
         file = json.loads(definition)
         model, steps = file["model"], file["pre_tokenizer"]["pretokenizers"]
-        self.end = model["end_of_word_suffix"]
         self.ids = model["vocab"] | {t["content"]: t["id"] for t in file["added_tokens"]}
-        self.tokens = {i: token for token, i in self.ids.items()}
-        pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
-        self.ranks = {(a, b): rank for rank, (a, b) in enumerate(pairs)}
+        self.tokens = {str(i): token for token, i in self.ids.items()}
+        #: By the ids of two neighbours, one number with the pair's rank and then its id.
+        self.joined: dict[int, int] = {}
+        for rank, pair in enumerate(model["merges"]):
+            left, right = pair if isinstance(pair, list) else pair.split(" ")
+            self.joined[self.ids[left] << SHIFT | self.ids[right]] = rank << SHIFT | self.ids[left + right]
         self.special = {t["content"] for t in file["added_tokens"]}
         self.cut_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.pattern = regex.compile(steps[0]["pattern"]["Regex"].replace(r"\s", WHITE))
-        self.letters = _byte_letters()
+        letters = _byte_letters()
+        self.inner = [self.ids[letter] for letter in letters]
+        self.final = [self.ids[letter + model["end_of_word_suffix"]] for letter in letters]
 
     def words(self, chunk: str) -> Iterator[str]:
         """The words of a piece of text without white space; special tokens stay whole."""
@@ -93,45 +100,53 @@ class WordBpe:
         """Ids of one word: always join the pair that was learned first, leftmost first."""
         if word in self.special:
             return [self.ids[word]]
-        parts = [self.letters[b] for b in word.encode()]
-        parts[-1] += self.end
+        data, inner, joined = word.encode(), self.inner, self.joined.get
+        parts = [inner[byte] for byte in data]
+        parts[-1] = self.final[data[-1]]
         if len(parts) > LONG_WORD:
-            return [self.ids[part] for part in self._merge_long(parts)]
-        rank = self.ranks.get
-        ranks = [rank(pair, NEVER) for pair in zip(parts, parts[1:])]
-        while ranks and (first := min(ranks)) < NEVER:
-            at = ranks.index(first)
-            parts[at] += parts.pop(at + 1)
-            del ranks[at]
+            return self._merge_long(parts)
+        found = [joined(a << SHIFT | b, NEVER) for a, b in zip(parts, parts[1:])]
+        while found and (first := min(found)) < NEVER:
+            at = found.index(first)
+            parts[at] = whole = first & MASK
+            del parts[at + 1], found[at]
             if at:
-                ranks[at - 1] = rank((parts[at - 1], parts[at]), NEVER)
-            if at < len(ranks):
-                ranks[at] = rank((parts[at], parts[at + 1]), NEVER)
-        return [self.ids[part] for part in parts]
+                found[at - 1] = joined(parts[at - 1] << SHIFT | whole, NEVER)
+            if at < len(found):
+                found[at] = joined(whole << SHIFT | parts[at + 1], NEVER)
+        return parts
 
-    def _merge_long(self, parts: list[str | None]) -> list[str]:
+    def _merge_long(self, parts: list[int]) -> list[int]:
         """The same merges from a heap, as scanning a long word for each would take too long."""
-        ranks, after, before = self.ranks, [*range(1, len(parts) + 1)], [*range(-1, len(parts) - 1)]
-        waiting = [(ranks[p], i, p) for i, p in enumerate(zip(parts, parts[1:])) if p in ranks]
-        heapq.heapify(waiting)
+        joined, end = self.joined, len(parts)
+        after, before = [*range(1, end + 1)], [*range(-1, end - 1)]
+        waiting: list[tuple[int, int]] = []
+
+        def offer(left: int, right: int) -> None:
+            if left >= 0 and right < end and (found := joined.get(parts[left] << SHIFT | parts[right])):
+                heapq.heappush(waiting, (found, left))
+
+        for at in range(end - 1):
+            offer(at, at + 1)
         while waiting:
-            _, at, pair = heapq.heappop(waiting)
+            found, at = heapq.heappop(waiting)
             other = after[at]
-            if other == len(parts) or (parts[at], parts[other]) != pair:
+            # A part that was joined to the one before it is -1 and pairs with nothing.
+            if parts[at] < 0 or other == end or joined.get(parts[at] << SHIFT | parts[other]) != found:
                 continue
-            parts[at], parts[other] = pair[0] + pair[1], None
+            parts[at], parts[other] = found & MASK, -1
             after[at] = after[other]
-            if after[at] < len(parts):
+            if after[at] < end:
                 before[after[at]] = at
-            for left, right in ((before[at], at), (at, after[at])):
-                if left >= 0 and right < len(parts) and (parts[left], parts[right]) in ranks:
-                    pair = parts[left], parts[right]
-                    heapq.heappush(waiting, (ranks[pair], left, pair))
-        return [part for part in parts if part is not None]
+            offer(before[at], at)
+            offer(at, after[at])
+        return [part for part in parts if part >= 0]
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The tokens of ``ids`` with a space between, word ends and special tokens included."""
-        return " ".join([self.tokens[i] for i in ids])
+    def decode(self, ids: Iterable[str]) -> str:
+        """The tokens of ``ids``, given as decimals, with a space between; word ends and special
+        tokens are included."""
+        tokens = self.tokens
+        return " ".join([tokens[i] for i in ids])
 
 
 class Lexicon:
@@ -260,7 +275,6 @@ class Encoder:
         self.bpe, self.lexicon = bpe, lexicon
         self.ids = Remembered(self._chunk)
         self.words = Remembered(self._word)
-        self.decoded = Remembered(lambda ids: bpe.decode(map(int, ids.split())))
 
     def _word(self, word: str) -> str:
         known = self.lexicon.get(word)
@@ -275,9 +289,6 @@ class Encoder:
             return [self.ids[chunk] for chunk in SPACES.split(text) if chunk]
         return [self.ids[chunk] for chunk in text.split()]
 
-    def decode(self, pieces: list[str]) -> str:
-        return " ".join([self.decoded[piece] for piece in pieces])
-
 
 _encoders: dict[str, Encoder] = {}
 _written: list[tempfile.TemporaryDirectory] = []
@@ -331,7 +342,7 @@ def _outputs(encoder: Encoder, text: str, outputs: tuple[str, ...]) -> list:
     pieces = encoder.encode(text)
     made = {"joined": " ".join(pieces)}
     if "decoded" in outputs or "decoded_sha256" in outputs:
-        made["decoded"] = encoder.decode(pieces)
+        made["decoded"] = encoder.bpe.decode(made["joined"].split())
     if "ids" in outputs:
         made["ids"] = [int(i) for i in made["joined"].split()]
     made["n_tokens"] = made["joined"].count(" ") + 1 if pieces else 0
