@@ -41,6 +41,7 @@ def unigram_scores(model_file: str) -> dict[str, float]:
 class UnigramTrie:
     """Token counts of words, with one forward score for each distinct prefix.
 
+    Every word is read with a word-start mark before it.
     A character that is no piece costs as many tokens as it has UTF-8 bytes, each as unlikely
     as the rarest piece. Of equally likely segmentations the one with fewer tokens counts.
     """
@@ -52,41 +53,48 @@ class UnigramTrie:
         self.clear()
 
     def clear(self) -> None:
-        self.children: dict[tuple[int, str], int] = {}
-        self.best = [(0.0, 0)]  # forward score and minus the number of tokens, by node
+        #: Child by its parent's number and the letter between them, in one number.
+        self.children: dict[int, int] = {}
+        #: Forward score and number of tokens of each node's prefix.
+        self.forward, self.tokens = [0.0], [0]
         self.terminals: dict[str, int] = {}
 
-    def count(self, word: str) -> int:
-        """Number of tokens of ``word``; counted words are looked up."""
-        known = self.terminals.get(word)
-        if known is None:
-            if len(self.best) > MAX_NODES:
-                self.clear()
-            known = self.terminals[word] = self._insert(word)
-        return known
+    def count_all(self, words: list[str]) -> int:
+        """Number of tokens of all ``words``; words counted before are looked up."""
+        known = self.terminals
+        for word in set(words).difference(known):
+            known[word] = self._insert(word)
+        total = sum([known[word] for word in words])
+        if len(self.forward) > MAX_NODES:
+            self.clear()
+        return total
 
     def _insert(self, word: str) -> int:
-        path, children, best = [0], self.children, self.best
+        word = WORD_START + word
+        path, children, forward, tokens = [0], self.children, self.forward, self.tokens
+        score_of, longest = self.scores.get, self.longest
         for end, letter in enumerate(word, 1):
-            node = children.get((path[-1], letter))
+            place = path[-1] << 21 | ord(letter)
+            node = children.get(place)
             if node is None:
-                node = children[path[-1], letter] = len(best)
-                best.append(self._forward(word, end, path))
+                best, fewest = float("-inf"), 0
+                for start in range(max(0, end - longest), end):
+                    score = score_of(word[start:end])
+                    if score is not None:
+                        before = path[start]
+                        score += forward[before]
+                        if score > best or score == best and tokens[before] + 1 < fewest:
+                            best, fewest = score, tokens[before] + 1
+                if letter not in self.scores:
+                    size = len(letter.encode("utf-8", "surrogatepass"))
+                    score = forward[path[-1]] + size * self.rarest
+                    if score > best:
+                        best, fewest = score, tokens[path[-1]] + size
+                node = children[place] = len(forward)
+                forward.append(best)
+                tokens.append(fewest)
             path.append(node)
-        return -best[path[-1]][1]
-
-    def _forward(self, word: str, end: int, path: list[int]) -> tuple[float, int]:
-        found = []
-        for start in range(max(0, end - self.longest), end):
-            score = self.scores.get(word[start:end])
-            if score is not None:
-                before, tokens = self.best[path[start]]
-                found.append((before + score, tokens - 1))
-        if word[end - 1] not in self.scores:
-            size = len(word[end - 1].encode("utf-8", "surrogatepass"))
-            before, tokens = self.best[path[end - 1]]
-            found.append((before + size * self.rarest, tokens - size))
-        return max(found)
+        return tokens[path[-1]]
 
 
 def count_tokens(
@@ -107,7 +115,7 @@ def count_tokens(
             for text in batch.column("text"):
                 found = text.as_py().split()
                 words.append(len(found))
-                tokens.append(sum([trie.count(WORD_START + word) for word in found]))
+                tokens.append(trie.count_all(found))
             yield pa.record_batch(
                 [batch.column("doc_id"), pa.array(words, pa.int64()), pa.array(tokens, pa.int64())],
                 ["doc_id", "words", "tokens"],

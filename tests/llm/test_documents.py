@@ -168,13 +168,13 @@ def segmentations(word: str, pieces: dict):
 def test_token_counts(made_up, nothing):
     pieces = {"a": -3.0, "b": -3.0, "ab": -4.0, "aba": -8.5, "bb": -7.0, "▁": -1.0, "▁a": -3.5}
     trie = token_counts.UnigramTrie(pieces)
-    for word in ("▁abab", "▁aba", "▁bbabba", "▁a", "▁"):
-        score, tokens = max(segmentations(word, pieces), key=lambda s: (round(s[0], 9), -s[1]))
-        assert trie.count(word) == tokens
-    assert trie.count("▁é") == 3
+    for word in ("abab", "aba", "bbabba", "a", ""):
+        score, tokens = max(segmentations("▁" + word, pieces), key=lambda s: (round(s[0], 9), -s[1]))
+        assert trie.count_all([word]) == tokens
+    assert trie.count_all(["é", "é"]) == 6
     rows, docs = made_up
     found = token_counts.count_tokens(docs, pieces).collect()
-    expected = Counter((i, len((t or "").split()), sum(trie.count("▁" + w) for w in (t or "").split())) for i, t, *_ in rows)
+    expected = Counter((i, len((t or "").split()), trie.count_all((t or "").split())) for i, t, *_ in rows)
     assert Counter(tuple(r) for r in found) == expected
     assert token_counts.count_tokens(nothing, pieces).count() == 0
 
