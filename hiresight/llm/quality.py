@@ -46,7 +46,7 @@ def text_features(text: bytes) -> np.ndarray:
     sizes = [np.log2(n), np.log2(n_words), np.log2(n / (1 + count[10]))]
     levels = [int(min(max(s, 0), 0.999) * LEVELS) for s in shares] + [min(int(s), LEVELS - 1) for s in sizes]
     structure = WORD_PLACES + np.arange(len(levels)) * LEVELS + levels
-    return np.concatenate([structure, distinct % np.uint64(WORD_PLACES)]).astype(np.int32)
+    return np.concatenate([structure, np.unique(distinct % np.uint64(WORD_PLACES))]).astype(np.int32)
 
 
 STATISTICS = len(text_features(b""))
@@ -98,23 +98,27 @@ class FactorisationMachine:
             order = rng.permutation(len(texts))
             for at in range(0, len(order), batch):
                 rows = [texts[i] for i in order[at : at + batch]]
-                starts = np.cumsum([0, *map(len, rows)])[:-1]
-                row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-                places, x = np.concatenate(rows), np.concatenate([_values(len(r)) for r in rows])[:, None]
-                part = table[places] * x
+                lengths = np.array([len(r) for r in rows])
+                starts = np.cumsum(lengths) - lengths
+                places, x = np.concatenate(rows), np.concatenate([_values(n) for n in lengths])[:, None]
+                part = table.take(places, 0) * x
                 total = np.add.reduceat(part, starts)
                 squares = np.add.reduceat(part[:, 1:] ** 2, starts)
                 margin = bias + total[:, 0] + ((total[:, 1:] ** 2) - squares).sum(1) / 2
                 error = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels[order[at : at + batch]]
-                slope = total[row] - part
+                slope = np.repeat(total, lengths, 0) - part
                 slope[:, 0] = 1
-                slope *= x * error[row, None]
-                used, place = np.unique(places, return_inverse=True)
-                step = np.zeros((len(used), rank + 1), np.float32)
-                np.add.at(step, place, slope)
-                step = step / len(rows) + decay * table[used]
-                seen[used] += step**2
-                table[used] -= rate * step / np.sqrt(seen[used])
+                slope *= x * np.repeat(error, lengths)[:, None]
+                # The slopes of one place stand together, so that they can be summed in one pass.
+                by_place = places.argsort()
+                in_order = places.take(by_place)
+                first = np.flatnonzero(np.diff(in_order, prepend=-1))
+                used = in_order.take(first)
+                now = table.take(used, 0)
+                step = np.add.reduceat(slope.take(by_place, 0), first) / len(rows) + decay * now
+                squared = seen.take(used, 0) + step**2
+                seen[used] = squared
+                table[used] = now - rate * step / np.sqrt(squared)
                 bias -= rate * float(error.mean())
         return cls(bias, table[:, 0].copy(), table[:, 1:].copy())
 
