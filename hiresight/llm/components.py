@@ -44,9 +44,14 @@ def _least(edges: DataFrame) -> DataFrame:
 def _hang(edges: DataFrame, least: DataFrame) -> DataFrame:
     """``a, moved, b``: each neighbour ``moved`` of ``a`` with the smallest one, ``b``.
 
-    The smallest is joined back rather than gathered with the others in one row.
+    The smallest is joined back rather than gathered with the others in one row. The join is on
+    the flipped bits of ``a``: the smallest ones lie dealt out by ``a`` itself, and only when
+    both sides are shuffled for the join can Spark split a node that very many others hang on.
     """
-    return edges.join(least, "a").select("a", F.col("b").alias("moved"), F.col("least").alias("b"))
+    keyed = least.select(F.bitwise_not("a").alias("key"), "least")
+    return edges.join(keyed, F.bitwise_not(edges["a"]) == keyed["key"]).select(
+        "a", F.col("b").alias("moved"), F.col("least").alias("b")
+    )
 
 
 def local_roots(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
