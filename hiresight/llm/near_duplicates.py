@@ -84,6 +84,9 @@ def link_similar(
         .join(links.groupBy("class").agg(F.sum("links").alias("others")), "class", "left")
         .join(joined.join(smallest, "component").select(F.col("node").alias("class"), "class_id"), "class", "left")
     )
+    # Read from files, the classes are shuffled for this join alone, so Spark can split the rows of
+    # a class with very many copies over several tasks.
+    of_class = stored(of_class, "linked-classes")
     return signed.select("doc_id", "class", "shingles").join(of_class, "class", "left").select(
         "doc_id",
         F.coalesce("class_id", "copy_of", "doc_id").alias("class_id"),
