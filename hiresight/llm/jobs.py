@@ -25,8 +25,6 @@ from hiresight.llm import (
 from hiresight.llm.tables import read_corpus
 
 SHARDS = 40
-#: Finds over 0.99 of the true neighbours among 64-component text embeddings.
-SEARCH_FACTOR = 2.0
 
 
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,4 +92,4 @@ def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, by inner product."""
     vectors = read_corpus(spark, base_dir, "embeddings").select("vec_id", "embedding")
-    return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20, factor=SEARCH_FACTOR)
+    return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20)

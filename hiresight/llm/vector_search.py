@@ -1,10 +1,11 @@
-"""Approximate nearest neighbours by inner product with vantage-point trees.
+"""Nearest neighbours by inner product with vantage-point trees.
 
 Vectors are dealt into shards and every shard holds a tree of its own. Inner products become
 distances once each vector is given one more component that lifts it to a common length. A
 subtree is passed over when the triangle inequality, tightened by a factor, says that it holds
-nothing near enough; with the factor 1 the search is exact. Queries walk a tree together, so
-each step is one matrix product.
+nothing near enough; with the factor 1 the search is exact. A larger factor can miss neighbours,
+above all among equal vectors, where a border between subtrees is as far away as the vectors
+themselves. Queries walk a tree together, so each step is one matrix product.
 """
 
 from __future__ import annotations
@@ -67,8 +68,10 @@ class VantageTree:
         self._visit(inner, active[inside])
         self._visit(outer, active[~inside])
         # The other side can hold nothing nearer than the way to the border.
-        worst = np.sqrt(np.maximum(self.square[active] - 2 * self.score[active, -1], 0))
-        near = np.abs(apart - border) * self.factor <= worst * (1 + 1e-9) + 1e-9
+        # Squares are differences of large numbers, so a small distance is known only roughly.
+        rough = 1e-11 * (1 + self.square[active])
+        worst = np.sqrt(np.maximum(self.square[active] - 2 * self.score[active, -1], 0) + rough) + np.sqrt(rough)
+        near = np.abs(apart - border) * self.factor <= worst
         self._visit(outer, active[inside & near])
         self._visit(inner, active[~inside & near])
 

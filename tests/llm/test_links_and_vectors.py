@@ -6,6 +6,7 @@ import json
 
 import numpy as np
 
+from hiresight.llm import jobs
 from hiresight.llm.tool_calls import link_calls
 from hiresight.llm.vector_search import nearest_vectors
 
@@ -66,3 +67,20 @@ def test_nearest_vectors_are_exact_at_factor_one(spark):
         assert np.allclose([s for _, s in found[q]], scores[best])
     assert set(found) == set(range(0, 700, 20))
     assert nearest_vectors(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_neighbours_among_many_equal_vectors(spark, tmp_path):
+    """A third of the vectors are equal, and the smallest ids among them must be found."""
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(3_000, 64))
+    x[rng.permutation(3_000)[:1_000]] = x[0]
+    x = (x / np.sqrt((x**2).sum(1))[:, None]).astype(np.float32)
+    table = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<float>")
+    table.write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = {}
+    for r in jobs.nearest_embeddings(spark, str(tmp_path)).orderBy("rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    scores = np.round(x[::20].astype(float) @ x.T.astype(float), 12)
+    for q, row in zip(range(0, 3_000, 20), scores):
+        row[q] = -np.inf
+        assert found[q] == np.lexsort((np.arange(3_000), -row))[:20].tolist()
