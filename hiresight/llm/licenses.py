@@ -1,14 +1,19 @@
 """License notices in texts: winnowed fingerprints pick candidates, alignment confirms them.
 
 Templates and texts are read as words without case and punctuation. Of every few consecutive
-word triples the one with the smallest hash is a fingerprint; those of the templates form an
-inverted index. Where a text shares a fingerprint, the template is aligned with the words
-around it inside a narrow band, which gives the share of the template that is there and where.
+word triples of a template the one with the smallest hash is a fingerprint; these form an
+inverted index, in which every triple of a text is looked up. Where a text holds a fingerprint,
+the template is aligned with the words around it inside a narrow band, which gives the share of
+the template that is there and where. Whole licence texts are compared by their longest common
+runs of words instead, wherever enough of their fingerprints lie together.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from difflib import SequenceMatcher
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +22,22 @@ from pyspark.sql import functions as F
 
 from hiresight.llm.hashing import ALPHANUMERIC, FOLDED, shingle_hashes, word_hashes
 
-#: Common notices as their licences recommend or contain them.
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+#: Terms of whole licences, without title, preamble, copyright line and appendix.
+WHOLE_TEXTS = {
+    file.name.removesuffix(".txt"): file.read_text("utf-8")
+    for file in sorted((files(__package__) / "license_texts").iterdir(), key=lambda file: file.name)
+}
+#: Common notices as their licences recommend or contain them, and whole licences.
 TEMPLATES = {
+    "All rights reserved": "All rights reserved.",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "Apache-2.0 header": (
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
@@ -47,19 +66,42 @@ TEMPLATES = {
         "General Public License as published by the Free Software Foundation"
     ),
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0.",
+    "MIT licensed": "Licensed under the MIT License.",
+    "BSD notice": "Released under the BSD License.",
+    "BSD licensed": "Licensed under the BSD License.",
+    "ISC": "Released under the ISC License.",
+    "ISC licensed": "Licensed under the ISC License.",
+    "LGPL-2.1": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "LGPL header": (
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU "
+        "Lesser General Public License as published by the Free Software Foundation"
+    ),
+    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
+    "AGPL header": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+        "Affero General Public License as published by the Free Software Foundation"
+    ),
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "CC0-1.0": "Licensed under CC0 1.0.",
+    **{f"CC-{short}-4.0": f"Licensed under CC {short} 4.0." for short in CREATIVE_COMMONS},
+    **{
+        f"CC-{short}-4.0 notice": f"This work is licensed under a Creative Commons {name} 4.0 International License."
+        for short, name in CREATIVE_COMMONS.items()
+    },
+    **{f"{name} tag": f"SPDX-License-Identifier: {name}" for name in WHOLE_TEXTS},
+    **{f"{name} whole text": text for name, text in WHOLE_TEXTS.items()},
 }
 GRAM, WINDOW, BAND = 3, 2, 4
+#: Templates of more words are compared by common runs, as the band would lose their thread.
+LONG = 100
 FOUND = "doc_id long, license string, coverage double, matched_words int, start int, end int"
 
 
 def fingerprints(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Smallest gram hash of each window, and its first word; a short text keeps one.
 
-    Two texts that share GRAM + WINDOW - 1 words in a row share a fingerprint.
+    Any GRAM + WINDOW - 1 words in a row hold a fingerprint.
     """
     if len(words) < GRAM:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -79,6 +121,8 @@ class LicenseIndex:
         found.sort()
         self.hashes = np.array([h for h, _, _ in found], np.uint64)
         self.places = [(n, int(at)) for _, n, at in found]
+        self.sizes = np.bincount([n for n, _ in self.places], minlength=len(self.names))
+        self.long = {n: SequenceMatcher(None, (), w.tolist()) for n, w in enumerate(self.words) if len(w) > LONG}
 
     def scan(self, text: bytes, least: float) -> list[tuple[str, float, int, int, int]]:
         """``license, coverage, matched_words, start, end`` of each notice, in characters.
@@ -86,12 +130,15 @@ class LicenseIndex:
         Of notices that overlap the one with more matched words counts, then the fuller one.
         """
         words, starts, ends = word_hashes(text, ALPHANUMERIC, FOLDED)
-        hashes, at = fingerprints(words)
-        low, high = np.searchsorted(self.hashes, hashes), np.searchsorted(self.hashes, hashes, "right")
-        tried, found = set(), []
+        grams = shingle_hashes(words, GRAM)
+        low, high = np.searchsorted(self.hashes, grams), np.searchsorted(self.hashes, grams, "right")
+        tried, found, shared = set(), [], defaultdict(list)
         for hit in np.flatnonzero(high > low):
             for template, place in self.places[low[hit] : high[hit]]:
-                begin = int(at[hit]) - place
+                begin = int(hit) - place
+                if template in self.long:
+                    shared[template].append((begin, int(hit)))
+                    continue
                 if any((template, begin + shift) in tried for shift in range(-BAND // 2, BAND // 2 + 1)):
                     continue
                 tried.add((template, begin))
@@ -99,6 +146,9 @@ class LicenseIndex:
                 coverage = matched / len(self.words[template])
                 if coverage >= least:
                     found.append((matched, coverage, -template, first, last))
+        for template, hits in shared.items():
+            for matched, first, last in self._whole(template, words, np.array(sorted(hits)), least):
+                found.append((matched, matched / len(self.words[template]), -template, first, last))
         spans, taken = [], np.zeros(len(words), bool)
         for matched, coverage, template, first, last in sorted(found, reverse=True):
             if not taken[first : last + 1].any():
@@ -107,6 +157,38 @@ class LicenseIndex:
                 spans.append((self.names[-template], coverage, matched, start, end))
         return sorted(spans, key=lambda span: span[3])
 
+    def _whole(
+        self, template: int, words: np.ndarray, hits: np.ndarray, least: float
+    ) -> Iterator[tuple[int, int, int]]:
+        """Matched words, first and last word of each place that holds ``least`` of a long template.
+
+        ``hits`` are the shared fingerprints in order: where the template would begin, and the
+        word of the text. A place is tried if a quarter of the template's fingerprints agree on
+        its begin within a quarter of the template's length.
+        """
+        size, matcher = len(self.words[template]), self.long[template]
+        slack = size // 4
+        while len(hits) >= self.sizes[template] * least / 4:
+            ends = np.searchsorted(hits[:, 0], hits[:, 0] + slack, "right")
+            agreeing = ends - np.arange(len(hits))
+            best = int(agreeing.argmax())
+            if agreeing[best] < self.sizes[template] * least / 4:
+                return
+            low = max(0, int(hits[best, 0]) - slack)
+            matcher.set_seq1(words[low : low + size + 3 * slack].tolist())
+            runs = matcher.get_matching_blocks()
+            solid = [n for n, run in enumerate(runs) if run.size >= GRAM]
+            runs = runs[solid[0] : solid[-1] + 1] if solid else []
+            matched = sum(run.size for run in runs)
+            left = np.ones(len(hits), bool)
+            left[best : ends[best]] = False
+            if matched >= least * size:
+                first, last = low + runs[0].a, low + runs[-1].a + runs[-1].size - 1
+                yield matched, first, last
+                left = (hits[:, 1] < first) | (hits[:, 1] > last)
+                left[best] = False
+            hits = hits[left]
+
 
 def align(template: np.ndarray, words: np.ndarray, begin: int) -> tuple[int, int, int]:
     """Most words of ``template`` found in order in ``words``, and the first and last of them.

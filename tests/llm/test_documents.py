@@ -199,6 +199,24 @@ def test_license_notices(spark, made_up, nothing):
     assert licenses.scan_licenses(made_up[1]).count() == licenses.scan_licenses(nothing).count() == 0
 
 
+def test_every_license_template_is_found(spark):
+    """Each notice and whole text stands between other words, with a name put into long ones."""
+    texts = []
+    for text in licenses.TEMPLATES.values():
+        words = text.split()
+        if len(words) > licenses.LONG:
+            words[50:50] = "a name of six more words".split()
+        texts.append(f"Words before it. {' '.join(words)} Words after it.")
+    texts.append(f"{texts[-1]} {texts[-1]}")
+    found = defaultdict(list)
+    for r in licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        found[r.doc_id].append(r.license)
+    names = list(licenses.TEMPLATES)
+    assert {"All rights reserved", "LGPL-3.0", "AGPL-3.0 whole text", "ISC whole text", "Unlicense"} <= set(names)
+    assert [found[n] for n in range(len(names))] == [[name] for name in names]
+    assert found[len(names)] == [names[-1]] * 2
+
+
 def test_quality_on_held_out_documents(spark, data_dir, made_up, nothing):
     from hiresight.llm import jobs
 
