@@ -2,8 +2,8 @@
 
 A source that must give more than all its words first gives every document whole, once or
 more. What is still missing is sampled: documents are ranked by their random odds divided by
-their inclusion odds, and taken in that order until the source's words are reached. All of it
-is DataFrame work.
+their inclusion odds, and in that order each that fits into the missing words is taken. All of
+it is DataFrame work.
 """
 
 from __future__ import annotations
@@ -90,6 +90,42 @@ def mix_sources(
         # slices of the ranking with about SLICE_ROWS rows each.
         .withColumn("slice", F.floor(drawn * F.ceil(F.col("source_rows") / SLICE_ROWS)))
     )
+    mixed = _sample(ranked)
+    copies = F.col("whole") + F.col("sampled").cast("long")
+    return mixed.withColumn("copies", copies).select(
+        "doc_id",
+        "source",
+        "size",
+        "source_size",
+        "target",
+        "copies",
+        (F.col("copies") * F.col("size")).alias("taken"),
+    )
+
+
+def _sample(ranked: DataFrame) -> DataFrame:
+    """``ranked`` with ``sampled``: by rank, each document that fits into the words still missing.
+
+    A pass takes documents up to the slice where the missing words end, and fills that slice.
+    What a long document left open there is offered to all that are still small enough, in
+    further passes over those alone, until none of them fits.
+    """
+    fits = (F.col("chance") > 0) & (F.col("size") > 0) & (F.col("size") <= F.col("missing"))
+    settled, waiting = ranked.where(~fits).withColumn("sampled", F.lit(False)), ranked.where(fits)
+    while True:
+        tried = stored(_take(waiting), "sampled-documents")
+        taken = F.when(F.col("sampled"), F.col("size")).otherwise(0)
+        used = tried.groupBy(F.col("source").alias("of")).agg(F.sum(taken).alias("used"))
+        tried = tried.join(used, tried["source"].eqNullSafe(used["of"]), "left").drop("of")
+        tried = tried.withColumn("missing", F.col("missing") - F.col("used")).drop("used")
+        again = ~F.col("sampled") & (F.col("size") <= F.col("missing"))
+        settled, waiting = settled.unionByName(tried.where(~again)), tried.where(again).drop("sampled")
+        if waiting.isEmpty():
+            return settled
+
+
+def _take(ranked: DataFrame) -> DataFrame:
+    """One pass over documents that each fit into the ``missing`` words of their source."""
     so_far = Window.partitionBy("in_source").orderBy("in_slice")
     slices = (
         ranked.groupBy(F.col("source").alias("in_source"), F.col("slice").alias("in_slice"))
@@ -101,24 +137,14 @@ def mix_sources(
     sliced = ranked.join(slices, here).drop("in_source", "in_slice")
     partly = (F.col("room") > 0) & (F.col("room") < F.col("words"))
     whole_slices = sliced.where(~partly).withColumn("sampled", F.col("room") >= F.col("words"))
-    mixed = whole_slices.unionByName(_fill(sliced.where(partly)))
-    copies = F.col("whole") + (F.col("sampled") & (chance > 0) & (F.col("size") > 0)).cast("long")
-    return mixed.withColumn("copies", copies).select(
-        "doc_id",
-        "source",
-        "size",
-        "source_size",
-        "target",
-        "copies",
-        (F.col("copies") * F.col("size")).alias("taken"),
-    )
+    return whole_slices.unionByName(_fill(sliced.where(partly))).drop("room", "words")
 
 
 def _fill(rows: DataFrame) -> DataFrame:
-    """Fill ``room`` words of the one slice per source where the sample ends.
+    """Fill ``room`` words of the one slice per source where the missing words end.
 
     Documents are taken by rank while they fit. What a long document left open is offered to
-    those after it in further rounds, so the sample ends close to its target.
+    those after it in further rounds.
     """
     source = Window.partitionBy("source")
     by_rank = source.orderBy("rank", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)

@@ -125,6 +125,22 @@ def test_mix(made_up, nothing):
     assert mixing.mix_sources(nothing).count() == 0 and mixing.apply_mix(nothing).columns == docs.columns
 
 
+def test_mix_fills_the_room_that_long_documents_leave(spark, monkeypatch):
+    """With small slices the sample must still be that of one walk down the whole ranking."""
+    monkeypatch.setattr(mixing, "SLICE_ROWS", 10)
+    lengths = [200 if i % 7 == 0 else 1 + i * i % 13 for i in range(3_000)]
+    rows = [(i, "word " * n, f"source {i % 10}") for i, n in enumerate(lengths)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    draw = mixing.uniform(mixing.F.lit(17), mixing.F.col("doc_id"))
+    order = [r.doc_id for r in docs.select("doc_id", draw.alias("draw")).orderBy("draw").collect()]
+    found = {r.doc_id: r for r in mixing.mix_sources(docs, weights=(1,), share=0.5).collect()}
+    room = {r.source: r.target for r in found.values()}
+    for doc_id in order:
+        source, fits = found[doc_id].source, lengths[doc_id] <= room[found[doc_id].source]
+        assert found[doc_id].copies == fits
+        room[source] -= fits * lengths[doc_id]
+
+
 @pytest.fixture(scope="module")
 def word_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
