@@ -11,7 +11,7 @@ import json
 from collections.abc import Mapping
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiresight.llm.tables import stored
@@ -28,25 +28,45 @@ TYPES = {
 
 
 def link_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, dict]) -> DataFrame:
-    """One row per call: ``conv_id, call_id, name, step, status, problem, record``.
+    """One row per call, and per result that no call's row holds.
+
+    The columns are ``conv_id, call_id, name, step, status, problem, record``.
 
     ``calls`` has ``conv_id, call_id, name, arguments`` (JSON) and ``results`` has ``conv_id,
     call_id, content``. An argument ``{"$result": "<call id>"}`` stands for the result of an
     earlier call. ``step`` is 0 for calls that use no result, else one more than the last step
     they wait for; it is null for calls that wait for each other or for a missing call.
-    ``status`` is ``linked``, ``no result``, or ``unordered``. ``problem`` names the first
+    ``status`` is ``linked``, ``no result``, or ``unordered``; rows that cannot be linked have one
+    of those below. ``problem`` names the first
     breach of the tool's schema, null if there is none. ``record`` is JSON with sorted keys
     and no spare space.
 
-    Calls without a conversation or id are left out. Of calls or results that repeat an id the
-    smallest by name and arguments, or by content, counts. Other columns are ignored.
+    Of calls or results that repeat an id the smallest by name and arguments, or by content, is
+    linked; the others are a ``repeated call`` or ``repeated result``. Without a conversation or
+    id they are an ``unidentified call`` or ``unidentified result``. A result without content is
+    an ``empty result``, and one whose call is missing a ``result without call``. Other columns
+    are ignored.
     """
-    one = F.min(F.struct("name", "arguments")).alias("call")
-    made = calls.dropna(subset=KEY).groupBy(*KEY).agg(one).select(*KEY, "call.*")
     needs = F.array_distinct(_needed_calls(F.col("arguments")))
-    made = stored(made.withColumn("needs", needs), "calls")
-    answers = results.dropna(subset=[*KEY, "content"]).groupBy(*KEY).agg(F.min("content").alias("content"))
+    calls = calls.select(*KEY, "name", "arguments")
+    results = results.select(*KEY, "content")
+    same_id = Window.partitionBy(*KEY)
+    turn = F.row_number().over(same_id.orderBy("name", "arguments"))
+    identified = stored(calls.dropna(subset=KEY).withColumn("turn", turn).withColumn("needs", needs), "calls")
+    made = identified.where("turn = 1").drop("turn")
+    turn = F.row_number().over(same_id.orderBy("content"))
+    contents = results.dropna(subset=[*KEY, "content"]).withColumn("turn", turn)
+    answers = contents.where("turn = 1").drop("turn")
     linked = made.join(answers, KEY, "left").join(order_calls(made), KEY, "left")
+    unidentified = F.col("conv_id").isNull() | F.col("call_id").isNull()
+    others = {
+        "repeated call": identified.where("turn > 1"),
+        "unidentified call": calls.where(unidentified),
+        "repeated result": contents.where("turn > 1"),
+        "unidentified result": results.where(unidentified),
+        "empty result": results.where(~unidentified & F.col("content").isNull()),
+        "result without call": answers.join(made, KEY, "left_anti"),
+    }
     status = (
         F.when(F.col("step").isNull(), "unordered").when(F.col("content").isNull(), "no result").otherwise("linked")
     )
@@ -56,10 +76,14 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, dict]
         rows = [_record(row, schemas) for row in calls.itertuples(index=False)]
         return pd.DataFrame(rows, columns=["problem", "record"], dtype=object)
 
+    rows = linked.withColumn("status", status).drop("needs")
+    for kind, more in others.items():
+        more = more.drop("turn", "needs").withColumn("status", F.lit(kind))
+        rows = rows.unionByName(more, allowMissingColumns=True)
     checked = check(F.struct("call_id", "name", "arguments", "content"))
-    return linked.withColumn("status", status).withColumn("checked", checked).select(
-        *KEY, "name", "step", "status", "checked.problem", "checked.record"
-    )
+    is_result = F.col("status").isin([kind for kind in others if "result" in kind])
+    problem = F.when(~is_result, F.col("checked.problem")).alias("problem")
+    return rows.withColumn("checked", checked).select(*KEY, "name", "step", "status", problem, "checked.record")
 
 
 def order_calls(calls: DataFrame) -> DataFrame:
@@ -103,8 +127,8 @@ def _record(call, schemas: Mapping[str, dict]) -> tuple[str | None, str]:
         problem = breach(arguments, schemas.get(call.name))
     except ValueError:
         arguments, problem = call.arguments, "arguments are not JSON"
-    result = call.content if isinstance(call.content, str) else None
-    record = {"arguments": arguments, "id": call.call_id, "name": call.name, "result": result}
+    call_id, name, result = (x if isinstance(x, str) else None for x in (call.call_id, call.name, call.content))
+    record = {"arguments": arguments, "id": call_id, "name": name, "result": result}
     return problem, json.dumps(record, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 

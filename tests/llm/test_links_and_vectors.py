@@ -30,7 +30,18 @@ def test_tool_calls(spark):
     ]
     results = [(1, "a", "A"), (1, "b", "B"), (1, "a", "Z"), (2, "a", None), (3, "a", "x")]
     linked = link_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame(results, RESULTS), {"find": SCHEMA})
-    found = {(r.conv_id, r.call_id): r for r in linked.collect()}
+    rows = linked.collect()
+    usual = {"linked", "no result", "unordered"}
+    assert sorted((r.status, str(r.conv_id), r.call_id, r.problem) for r in rows if r.status not in usual) == [
+        ("empty result", "2", "a", None),
+        ("repeated call", "2", "d", "arguments is not of type object"),
+        ("repeated result", "1", "a", None),
+        ("result without call", "3", "a", None),
+        ("unidentified call", "None", "a", "arguments.q is missing"),
+    ]
+    assert [json.loads(r.record)["result"] for r in rows if r.status in ("repeated result", "result without call")] == ["Z", "x"]
+    found = {(r.conv_id, r.call_id): r for r in rows if r.status in usual}
+    assert len(found) == 8
     assert {k: (r.step, r.status) for k, r in found.items()} == {
         (1, "a"): (0, "linked"),
         (1, "b"): (1, "linked"),
