@@ -18,39 +18,6 @@ from hiresight.operators.links import named_links, posting_skill_link_counts, po
 from hiresight.operators.trend import monthly_counts, partial_months
 from hiresight.sources.tables import JobTables, in_scope
 
-TOP_DEMAND_SKILLS_SQL = """
-WITH pairs AS (
-  SELECT DISTINCT l.job_id, c.skills
-  FROM skills_job_dim l
-  JOIN skills_dim c ON l.skill_id = c.skill_id
-  JOIN job_postings_fact p ON l.job_id = p.job_id
-  WHERE p.job_title_short = 'Data Scientist')
-SELECT skills, count(*) AS demand_count
-FROM pairs GROUP BY skills
-ORDER BY demand_count DESC, skills ASC NULLS LAST
-LIMIT 5
-"""
-
-COOCCURRENCE_DEDUP_IMPACT_SQL = """
-WITH counts AS (
-  SELECT l.job_id, c.skills, count(*) AS n
-  FROM skills_job_dim l
-  JOIN skills_dim c ON l.skill_id = c.skill_id
-  JOIN job_postings_fact p ON l.job_id = p.job_id
-  WHERE p.job_title_short = 'Data Scientist'
-  GROUP BY l.job_id, c.skills),
-anchor AS (
-  SELECT skills FROM counts GROUP BY skills
-  ORDER BY count(*) DESC, skills ASC NULLS LAST LIMIT 1)
-SELECT a.skills AS skill_a, b.skills AS skill_b,
-       CAST(sum(a.n * b.n) AS BIGINT) AS raw_count,
-       count(*) AS co_occurrence_count,
-       CAST(sum(a.n * b.n) - count(*) AS BIGINT) AS overcount
-FROM counts a JOIN counts b ON a.job_id = b.job_id AND a.skills <> b.skills
-WHERE a.skills = (SELECT skills FROM anchor)
-GROUP BY a.skills, b.skills
-"""
-
 SKILL_COMPANION_RATE_SQL = """
 WITH pairs AS (
   SELECT DISTINCT l.job_id, c.skills
@@ -121,22 +88,6 @@ SELECT skills, count(*) AS demand_count,
 FROM pairs, total GROUP BY skills
 """
 
-TOP_DEMAND_SKILLS_BY_ROLE_SQL = """
-WITH pairs AS (
-  SELECT DISTINCT p.job_title_short, l.job_id, c.skills
-  FROM skills_job_dim l
-  JOIN skills_dim c ON l.skill_id = c.skill_id
-  JOIN job_postings_fact p ON l.job_id = p.job_id
-  WHERE p.job_title_short IS NOT NULL),
-counted AS (SELECT job_title_short, skills, count(*) AS demand_count FROM pairs GROUP BY 1, 2),
-ranked AS (
-  SELECT *, CAST(row_number() OVER (PARTITION BY job_title_short
-                                    ORDER BY demand_count DESC, skills ASC NULLS LAST) AS INTEGER)
-              AS demand_rank
-  FROM counted)
-SELECT job_title_short, demand_rank, skills, demand_count FROM ranked WHERE demand_rank <= 5
-"""
-
 SKILL_DEMAND_GROWTH_SQL = """
 WITH monthly AS (
   SELECT CAST(date_trunc('month', CAST(job_posted_date AS DATE)) AS DATE) AS month_posted,

@@ -22,22 +22,6 @@ from pyspark.sql import functions as F
 
 from hiresight.sources.tables import JobTables, in_scope, salaried
 
-POSTING_SKILL_PAIRS_SQL = """
-SELECT DISTINCT l.job_id, c.skills
-FROM skills_job_dim l
-JOIN skills_dim c ON l.skill_id = c.skill_id
-JOIN job_postings_fact p ON l.job_id = p.job_id
-WHERE p.job_title_short = 'Data Scientist'
-"""
-
-SALARIED_SKILL_LINKS_SQL = """
-SELECT l.job_id, l.skill_id, c.skills, p.salary_year_avg
-FROM job_postings_fact p
-JOIN skills_job_dim l ON p.job_id = l.job_id
-JOIN skills_dim c ON l.skill_id = c.skill_id
-WHERE p.job_title_short = 'Data Scientist' AND p.salary_year_avg IS NOT NULL
-"""
-
 CANONICAL_SKILL_IDS_SQL = """
 SELECT skill_id, skills,
        CASE WHEN skills IS NULL THEN skill_id

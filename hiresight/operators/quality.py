@@ -15,28 +15,6 @@ from hiresight.functions.numeric import exact_pct, whole_mean
 from hiresight.operators.links import posting_skill_link_counts, salaried_skill_links
 from hiresight.sources.tables import JobTables, in_scope
 
-DUPLICATE_SKILL_NAMES_SQL = """
-SELECT skills, count(*) AS id_count
-FROM skills_dim
-GROUP BY skills
-HAVING count(*) > 1
-"""
-
-DUPLICATE_SKILL_IDS_SQL = """
-SELECT skill_id, skills
-FROM skills_dim
-WHERE skills IN (SELECT skills FROM skills_dim WHERE skills IS NOT NULL
-                 GROUP BY skills HAVING count(*) > 1)
-ORDER BY skills, skill_id
-"""
-
-DUPLICATE_LINKS_SQL = """
-SELECT job_id, skill_id, count(*) AS repetitions
-FROM skills_job_dim
-GROUP BY job_id, skill_id
-HAVING count(*) > 1
-"""
-
 ORPHAN_LINKS_SQL = """
 WITH tagged AS (
   SELECT l.job_id, l.skill_id,

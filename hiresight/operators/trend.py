@@ -15,24 +15,6 @@ from hiresight.functions.dates import month_of
 from hiresight.functions.numeric import exact_pct, exact_ratio, share_of, whole_mean
 from hiresight.sources.tables import JobTables, in_scope, salaried
 
-MONTHLY_DEMAND_TREND_SQL = """
-WITH monthly AS (
-  SELECT date_trunc('month', CAST(job_posted_date AS DATE)) AS month_posted, count(job_id) AS job_count
-  FROM job_postings_fact WHERE job_title_short = 'Data Scientist'
-  GROUP BY 1),
-lagged AS (
-  SELECT month_posted, job_count,
-         lag(job_count) OVER (ORDER BY month_posted ASC NULLS LAST) AS previous_month_count
-  FROM monthly)
-SELECT CAST(month_posted AS DATE) AS month_posted, job_count, previous_month_count,
-       job_count - previous_month_count AS abs_var,
-       sign(job_count - previous_month_count)
-         * ((abs(job_count - previous_month_count) * 20000 + previous_month_count)
-            // (2 * previous_month_count)) / 100.0 AS relative_var
-FROM lagged
-ORDER BY month_posted ASC NULLS LAST
-"""
-
 PARTIAL_MONTHS_SQL = """
 WITH monthly AS (
   SELECT CAST(date_trunc('month', CAST(job_posted_date AS DATE)) AS DATE) AS month_posted,
@@ -47,24 +29,6 @@ SELECT month_posted, job_count,
 FROM monthly, stats
 """
 
-MONTHLY_DEMAND_BY_ROLE_SQL = """
-WITH monthly AS (
-  SELECT job_title_short,
-         CAST(date_trunc('month', CAST(job_posted_date AS DATE)) AS DATE) AS month_posted,
-         count(*) AS job_count
-  FROM job_postings_fact GROUP BY 1, 2),
-lagged AS (
-  SELECT *, lag(job_count) OVER (PARTITION BY job_title_short ORDER BY month_posted ASC NULLS LAST)
-              AS previous_month_count
-  FROM monthly)
-SELECT job_title_short, month_posted, job_count, previous_month_count,
-       job_count - previous_month_count AS abs_var,
-       sign(job_count - previous_month_count)
-         * ((abs(job_count - previous_month_count) * 20000 + previous_month_count)
-            // (2 * previous_month_count)) / 100.0 AS relative_var
-FROM lagged
-"""
-
 REMOTE_DEMAND_TREND_SQL = """
 SELECT CAST(date_trunc('month', CAST(job_posted_date AS DATE)) AS DATE) AS month_posted,
        count(*) AS job_count,
