@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiresight.operators import demand, links, model, pay, quality, stacks, trend
+from hiresight.operators import demand, effects, links, model, openings, pay, quality, skill_sets, stacks, trend, wide
 from hiresight.plans import analysis
 from hiresight.sources import loader
 from hiresight.sources.store import job_dir
@@ -24,6 +24,7 @@ from hiresight.sources.tables import (
     LINKS,
     POSTINGS,
     SCHEMAS,
+    read_adverts,
     read_job_tables,
     read_table,
     role_is,
@@ -197,7 +198,19 @@ def skill_stacks(spark: SparkSession, base_dir: str) -> DataFrame:
     return stacks.skill_stacks(_t(spark, base_dir))
 
 
+def frequent_skill_sets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return skill_sets.frequent_skill_sets(_t(spark, base_dir))
+
+
+def skill_learning_path(spark: SparkSession, base_dir: str) -> DataFrame:
+    return skill_sets.skill_learning_path(_t(spark, base_dir))
+
+
 # Pay
+def skill_pay_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    return effects.skill_pay_effects(_t(spark, base_dir))
+
+
 def top_paying_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     return pay.top_paying_postings(_t(spark, base_dir))
 
@@ -310,6 +323,15 @@ def clean_links(spark: SparkSession, base_dir: str) -> DataFrame:
     return analysis.clean_links(_t(spark, base_dir), job_dir(spark, "clean_links", input_key(base_dir)))
 
 
+def wide_postings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return wide.store_wide_postings(_t(spark, base_dir), job_dir(spark, "wide_postings", input_key(base_dir)))
+
+
+def job_openings(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = job_dir(spark, "job_openings", input_key(base_dir))
+    return openings.job_openings(read_adverts(spark, base_dir), out)
+
+
 # Streams: each table is read as a stream of its Parquet files
 def _stream(spark: SparkSession, base_dir: str, table: str):
     # In braces the path is a pattern, which a stream follows to one file or to a folder.

@@ -11,6 +11,7 @@ half-way is never visible.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,9 +75,9 @@ class Run:
     def table_path(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
+    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``df`` as table ``name`` of this run and return it read back."""
-        df.write.mode("errorifexists").parquet(self.table_path(name))
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(self.table_path(name))
         self.tables.append(name)
         return self.store.spark.read.parquet(self.table_path(name))
 

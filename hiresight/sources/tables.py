@@ -43,6 +43,20 @@ LINKS_SCHEMA = T.StructType(
     ]
 )
 
+#: The columns of the postings table that tell adverts of one opening from others.
+ADVERTS_SCHEMA = T.StructType(
+    [
+        T.StructField("job_id", T.LongType()),
+        T.StructField("company_name", T.StringType()),
+        T.StructField("job_title_short", T.StringType()),
+        T.StructField("job_title", T.StringType()),
+        T.StructField("job_location", T.StringType()),
+        T.StructField("job_via", T.StringType()),
+        T.StructField("salary_year_avg", T.DecimalType(18, 6)),
+        T.StructField("job_posted_date", T.TimestampNTZType()),
+    ]
+)
+
 SCHEMAS = {POSTINGS: POSTINGS_SCHEMA, CATALOG: CATALOG_SCHEMA, LINKS: LINKS_SCHEMA}
 
 
@@ -100,6 +114,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def read_adverts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The postings table with employer, full title and board."""
+    return spark.read.schema(ADVERTS_SCHEMA).parquet(table_path(base_dir, POSTINGS))
+
+
 def validated_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table with its stored schema, fail on a missing required column, and
     cast the required columns to their declared types."""

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from hiresight.plans import jobs
 from tests.compare import assert_same_rows
-from tests.plain import ROLE, PlainTables, mean, month_of, name_order, pct, quartiles
+from tests.plain import ROLE, PlainTables, day_of, mean, month_of, name_order, pct, quartiles
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -160,7 +161,95 @@ def most_paid(t, folded: bool) -> list[tuple]:
     return sorted(found, key=lambda row: (-row[2], -row[3], row[0]))[:20]
 
 
+def wide_postings(t):
+    names = defaultdict(set)
+    for p, _, name in t.links:
+        if name is not None:
+            names[p["job_id"]].add(name)
+    kept = ("job_id", "job_title_short", "job_location", "job_schedule_type", "salary_year_avg")
+    return [
+        (*(p[c] for c in kept), day_of(p), month_of(p), sorted(names[p["job_id"]], key=name_order)) for p in t.postings
+    ]
+
+
+def opening_row(postings: list[dict]) -> tuple:
+    first, days = postings[0], [day_of(p) for p in postings]
+    boards = {p["job_via"] for p in postings} - {None}
+    texts = (first["company_name"], first["job_title"], first["job_location"])
+    return (first["job_id"], *texts, len(postings), len(boards), days[0], days[-1])
+
+
+def job_openings(t):
+    """A walk over the postings of each advert in order of time."""
+    adverts, found = defaultdict(list), []
+    for p in t.postings:
+        key = (p["company_name"], p["job_title"], p["job_location"])
+        if None in key or p["job_posted_date"] is None:
+            found.append(opening_row([p]))
+        else:
+            adverts[key].append(p)
+    for postings in adverts.values():
+        postings.sort(key=lambda p: (p["job_posted_date"], p["job_id"]))
+        opening = postings[:1]
+        for before, p in zip(postings, postings[1:]):
+            if (day_of(p) - day_of(before)).days > 30:
+                found.append(opening_row(opening))
+                opening = []
+            opening.append(p)
+        found.append(opening_row(opening))
+    return found
+
+
+def frequent_skill_sets(t):
+    """Sets grown by one name at a time from the postings that carry them."""
+    carriers = defaultdict(set)
+    for job, names in t.skill_sets.items():
+        for name in names:
+            carriers[name].add(job)
+    least = max(11, -(-len(t.skill_sets) // 1000))
+    names, found = sorted(carriers, key=name_order), []
+
+    def grow(chosen: list, jobs_with_all: set, start: int) -> None:
+        for i in range(start, len(names)):
+            both = jobs_with_all & carriers[names[i]]
+            if len(both) >= least:
+                if len(chosen) >= 2:
+                    found.append(([*chosen, names[i]], len(chosen) + 1, len(both)))
+                grow([*chosen, names[i]], both, i + 1)
+
+    grow([], set(t.skill_sets), 0)
+    return found
+
+
+def skill_learning_path(t, k: int = 20):
+    demand = Counter(name for names in t.skill_sets.values() for name in names)
+    known, found, covered = set(), [], 0
+    while len(found) < k and len(known) < len(demand):
+        gains = Counter(next(iter(names - known)) for names in t.skill_sets.values() if len(names - known) == 1)
+        name = min(demand.keys() - known, key=lambda n: (-gains[n], -demand[n], n.encode()))
+        known.add(name)
+        covered += gains[name]
+        found.append((len(found) + 1, name, gains[name], covered, pct(covered, len(t.skill_sets))))
+    return found
+
+
+def skill_pay_effects(t):
+    """A dense least-squares solution; the penalty is one more row for each factor."""
+    pay = {p["job_id"]: float(p["salary_year_avg"]) for p, _, name in t.salaried if name is not None}
+    counts = Counter(name for job in pay for name in t.skill_sets[job])
+    factors = sorted((name for name, n in counts.items() if n > 10), key=name_order)
+    rows = [[1.0, *(float(name in t.skill_sets[job]) for name in factors)] for job in pay]
+    penalty = np.hstack([np.zeros((len(factors), 1)), np.eye(len(factors))])
+    solution = np.linalg.lstsq(np.vstack([np.array(rows), penalty]), np.array([*pay.values()] + [0.0] * len(factors)))[0]
+    return [(name, counts[name], effect) for name, effect in zip(factors, solution[1:])]
+
+
 CASES = {
+    jobs.wide_postings: wide_postings,
+    jobs.job_openings: job_openings,
+    jobs.frequent_skill_sets: frequent_skill_sets,
+    jobs.skill_learning_path: skill_learning_path,
+    jobs.skill_pay_effects: skill_pay_effects,
     jobs.dq_duplicate_skill_names: duplicate_skill_names,
     jobs.dq_duplicate_skill_ids: duplicate_skill_ids,
     jobs.dq_duplicate_links: duplicate_links,
