@@ -11,7 +11,7 @@ import json
 from collections.abc import Mapping
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiresight.llm.tables import stored
@@ -48,21 +48,19 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, dict]
     are ignored.
     """
     needs = F.array_distinct(_needed_calls(F.col("arguments")))
-    calls = calls.select(*KEY, "name", "arguments")
-    results = results.select(*KEY, "content")
-    same_id = Window.partitionBy(*KEY)
-    turn = F.row_number().over(same_id.orderBy("name", "arguments"))
-    identified = stored(calls.dropna(subset=KEY).withColumn("turn", turn).withColumn("needs", needs), "calls")
-    made = identified.where("turn = 1").drop("turn")
-    turn = F.row_number().over(same_id.orderBy("content"))
-    contents = results.dropna(subset=[*KEY, "content"]).withColumn("turn", turn)
-    answers = contents.where("turn = 1").drop("turn")
-    linked = made.join(answers, KEY, "left").join(order_calls(made), KEY, "left")
+    calls = stored(calls.select(*KEY, "name", "arguments").withColumn("row", F.monotonically_increasing_id()), "calls")
+    results = results.select(*KEY, "content").withColumn("row", F.monotonically_increasing_id())
+    results = stored(results, "results")
+    identified, contents = calls.dropna(subset=KEY), results.dropna(subset=[*KEY, "content"])
+    made, more_calls = _first_of_each(identified, "name", "arguments")
+    answers, more_results = _first_of_each(contents, "content")
+    steps = order_calls(made.select(*KEY, needs.alias("needs")))
+    linked = made.join(answers, KEY, "left").join(steps, KEY, "left")
     unidentified = F.col("conv_id").isNull() | F.col("call_id").isNull()
     others = {
-        "repeated call": identified.where("turn > 1"),
+        "repeated call": more_calls,
         "unidentified call": calls.where(unidentified),
-        "repeated result": contents.where("turn > 1"),
+        "repeated result": more_results,
         "unidentified result": results.where(unidentified),
         "empty result": results.where(~unidentified & F.col("content").isNull()),
         "result without call": answers.join(made, KEY, "left_anti"),
@@ -76,40 +74,70 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, dict]
         rows = [_record(row, schemas) for row in calls.itertuples(index=False)]
         return pd.DataFrame(rows, columns=["problem", "record"], dtype=object)
 
-    rows = linked.withColumn("status", status).drop("needs")
+    rows = linked.withColumn("status", status)
     for kind, more in others.items():
-        more = more.drop("turn", "needs").withColumn("status", F.lit(kind))
-        rows = rows.unionByName(more, allowMissingColumns=True)
+        rows = rows.unionByName(more.drop("row").withColumn("status", F.lit(kind)), allowMissingColumns=True)
     checked = check(F.struct("call_id", "name", "arguments", "content"))
     is_result = F.col("status").isin([kind for kind in others if "result" in kind])
     problem = F.when(~is_result, F.col("checked.problem")).alias("problem")
     return rows.withColumn("checked", checked).select(*KEY, "name", "step", "status", problem, "checked.record")
 
 
+def _first_of_each(rows: DataFrame, *order: str) -> tuple[DataFrame, DataFrame]:
+    """For each conversation and id the smallest row by ``order``, and all other rows.
+
+    Only the number of each smallest row is looked up again, so an id that very many rows
+    repeat does not gather them in one task.
+    """
+    first = rows.groupBy(*KEY).agg(F.min(F.struct(*order, "row")).alias("first")).select("first.row")
+    return rows.join(first, "row", "left_semi").drop("row"), rows.join(first, "row", "left_anti")
+
+
 def order_calls(calls: DataFrame) -> DataFrame:
     """``conv_id, call_id, step`` for ``calls(conv_id, call_id, needs)`` that can be ordered.
 
-    Each round places the calls whose needs are all placed. Rounds are as many as the longest
-    chain of calls that use one another's results; a round reads only what still waits, and is
-    written to the shared folder.
+    The waiting of calls for one another is kept as rows ``conv_id, call_id, need, far``: the
+    call comes ``far`` steps after ``need`` at least or, where ``need`` is null, after the start.
+    A round replaces each need that itself waits for a single call by that one, so distances
+    double and a chain is resolved in rounds that grow with the logarithm of its length. Calls
+    that join several chains are resolved once these are; only such joins, one after another,
+    take a round each. Every round is written to the shared folder and read by the next.
+
+    A distance beyond the number of calls shows that calls wait for each other in a circle. These,
+    those with a missing need, and all that wait for them get no row.
     """
-    placed = calls.where(F.size("needs") == 0).select(*KEY, F.lit(0).alias("step"))
-    waiting = calls.where(F.size("needs") > 0).select(*KEY, F.explode("needs").alias("need"))
-    latest, done, step = placed, [placed], 0
+    free = calls.where(F.size("needs") == 0).select(*KEY, F.lit(None).cast("string").alias("need"), F.lit(0).alias("far"))
+    bound = calls.where(F.size("needs") > 0).select(*KEY, F.explode("needs").alias("need"), F.lit(1).alias("far"))
+    waits = stored(free.unionByName(bound), "waiting-calls")
+    longest = waits.count()
     while True:
-        step += 1
-        ready = latest.select("conv_id", F.col("call_id").alias("need"), F.lit(True).alias("met"))
-        waiting = stored(waiting.join(ready, ["conv_id", "need"], "left"), "waiting-calls")
-        counts = waiting.groupBy(*KEY).agg(F.count("*").alias("all"), F.count("met").alias("met"))
-        latest = stored(counts.where("all = met").select(*KEY, F.lit(step).alias("step")), "placed-calls")
-        if latest.isEmpty():
+        state = waits.groupBy(*KEY).agg(
+            F.count("need").alias("open"),
+            F.max("need").alias("via"),
+            F.max(F.when(F.col("need").isNotNull(), F.col("far"))).alias("onward"),
+            F.max(F.when(F.col("need").isNull(), F.col("far"))).alias("start"),
+        )
+        # A call that waits for itself is never resolved, and nothing may jump over it.
+        passable = state.where((F.col("open") == 0) | (F.col("open") == 1) & (F.col("via") != F.col("call_id")))
+        passable = passable.withColumnRenamed("call_id", "need").drop("open")
+        needs = waits.where("need is not null").join(passable.withColumn("passed", F.lit(True)), ["conv_id", "need"], "left")
+        after = F.array(
+            F.struct(F.col("via").alias("need"), (F.col("far") + F.col("onward")).alias("far")),
+            F.struct(F.lit(None).cast("string").alias("need"), (F.col("far") + F.col("start")).alias("far")),
+        )
+        stays = F.array(F.struct("need", "far"))
+        jumped = needs.select(*KEY, "passed", F.explode(F.when(F.col("passed"), after).otherwise(stays)).alias("next"))
+        jumped = jumped.where("next.far is not null").select(*KEY, "next.need", "next.far", "passed")
+        settled = waits.where("need is null").withColumn("passed", F.lit(None).cast("boolean"))
+        merged = settled.unionByName(jumped).groupBy(*KEY, "need").agg(F.max("far").alias("far"), F.max("passed").alias("passed"))
+        circular = F.col("need").isNotNull() & (F.col("far") > longest)
+        merged = merged.withColumn("need", F.when(circular, F.col("call_id")).otherwise(F.col("need")))
+        waits = stored(merged.withColumn("far", F.least("far", F.lit(longest + 1))), "waiting-calls")
+        if waits.where("passed").isEmpty():
             break
-        done.append(latest)
-        waiting = waiting.where("met is null").drop("met")
-    placed = done[0]
-    for more in done[1:]:
-        placed = placed.unionByName(more)
-    return placed
+        waits = waits.drop("passed")
+    placed = waits.groupBy(*KEY).agg(F.count("need").alias("open"), F.max("far").alias("step"))
+    return placed.where("open = 0").drop("open")
 
 
 def _needed_calls(arguments):
