@@ -1,14 +1,14 @@
 """Exact deduplication by sorting the content itself.
 
 Spark samples splitters and range-partitions the normalised bytes, every partition is
-sorted (spilling to disk when large), and neighbours are compared byte for byte. The sort
-key ends with the document id, so one text that fills a third of the corpus is cut over many
-partitions; the first and last run of each partition are then joined up by their full text.
+sorted (spilling to disk when large), and neighbours are compared byte for byte. Texts are
+ordered by their first bytes and then by their digest, so splitters stay short however long the
+texts are. The sort key ends with the document id, so one text that fills a third of the corpus is
+cut over many partitions; the first and last run of each partition are then joined up.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from hiresight.llm.tables import one_spaced, stored
 
+#: Bytes of a text that lead its place in the order.
+HEAD = 32
 RUNS = (
     "doc_id long, keep_id long, run_size long, text_sha256 string, first boolean, "
-    "part int, edge binary"
+    "part int, edge boolean"
 )
 
 
@@ -37,20 +39,19 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         one_spaced(F.col(text_col)).cast("binary").alias("text"),
         F.col(id_col).cast("long").alias("doc_id"),
     )
-    order = [F.col("text").asc(), F.col("doc_id").asc_nulls_last()]
+    rows = rows.withColumns({"head": F.substring("text", 1, HEAD), "text_sha256": F.sha2("text", 256)})
+    order = [F.col("head").asc(), F.col("text_sha256").asc(), F.col("doc_id").asc_nulls_last()]
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     runs = stored(in_order.mapInArrow(_runs, RUNS), "sorted-runs")
     # Two runs per partition at most, so this table is small whatever the corpus.
     edges = (
-        runs.where("edge is not null")
-        .groupBy("edge")
+        runs.where("edge")
+        .groupBy("text_sha256")
         .agg(
-            F.first("text_sha256").alias("text_sha256"),
             F.min("part").alias("lead"),
             F.min_by("keep_id", "part").alias("lead_id"),
             F.sum("run_size").alias("joined_size"),
         )
-        .drop("edge")
     )
     return runs.join(F.broadcast(edges), "text_sha256", "left").select(
         "doc_id",
@@ -82,16 +83,15 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Equal neighbours of one sorted partition, one output row per row.
 
-    Only the open run's text and ids are held between batches. ``edge`` repeats the text on
-    the first row of the partition's first and last run, which may go on next door.
+    Only the open run's text and ids are held between batches. ``edge`` marks the first row of
+    the partition's first and last run, which may go on next door.
     """
     part = TaskContext.get().partitionId()
-    text, ids, opening = None, [], True
+    text, digest, ids, opening = None, None, [], True
 
     def closed(edge: bool) -> list[tuple]:
-        digest, size = hashlib.sha256(text).hexdigest(), len(ids)
-        rows = [(i, ids[0], size, digest, False, part, None) for i in ids]
-        rows[0] = (ids[0], ids[0], size, digest, True, part, text if edge else None)
+        rows = [(i, ids[0], len(ids), digest, False, part, False) for i in ids]
+        rows[0] = (*rows[0][:4], True, part, edge)
         return rows
 
     for batch in batches:
@@ -106,7 +106,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if ids:
                     out += closed(opening)
                     opening = False
-                text, ids = this, []
+                text, digest, ids = this, batch.column("text_sha256")[start].as_py(), []
             ids += doc_ids[start:end]
         yield from _batches(out)
     if ids:
@@ -114,7 +114,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _batches(rows: list[tuple], size: int = 50_000) -> Iterator[pa.RecordBatch]:
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.bool_(), pa.int32(), pa.binary()]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.bool_(), pa.int32(), pa.bool_()]
     names = [column.split()[0] for column in RUNS.split(", ")]
     for at in range(0, len(rows), size):
         columns = zip(*rows[at : at + size])
