@@ -102,8 +102,8 @@ def drop_similar(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFram
     Columns are unchanged. Rows without an id stay.
     """
     linked = link_similar(docs, id_col=id_col, **options)
-    dropped = linked.where("doc_id <> class_id").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs[id_col] == F.col("_dropped"), "left_anti")
+    dropped = linked.where("doc_id <> class_id").select("doc_id")
+    return docs.join(dropped, docs[id_col] == dropped["doc_id"], "left_anti")
 
 
 def _sign(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:

@@ -132,15 +132,40 @@ def test_mix_fills_the_room_that_long_documents_leave(spark, monkeypatch):
     rows = [(i, "word " * n, f"source {i % 10}") for i, n in enumerate(lengths)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     draw = mixing.uniform(mixing.F.lit(17), mixing.F.col("doc_id"))
-    order = [r.doc_id for r in docs.select("doc_id", draw.alias("draw")).orderBy("draw").collect()]
+    draws = dict(docs.select("doc_id", draw).collect())
     found = {r.doc_id: r for r in mixing.mix_sources(docs, weights=(1,), share=0.5).collect()}
+    assert len({r.chance for r in found.values()}) >= 3
     room = {r.source: r.target for r in found.values()}
-    for doc_id in order:
+
+    def rank(doc_id: int) -> float:
+        u, chance = draws[doc_id], found[doc_id].chance
+        return u / (1 - u) / (chance / (1 - chance))
+
+    for doc_id in sorted(draws, key=rank):
         source, fits = found[doc_id].source, lengths[doc_id] <= room[found[doc_id].source]
         assert found[doc_id].copies == fits
         room[source] -= fits * lengths[doc_id]
 
 
+def test_documents_appear_as_often_as_their_chances_say(spark):
+    """Over many seeds; sources meet their targets each time."""
+    lengths = [1 + 37 * i % 8 if i % 3 else 10 + 37 * i % 80 for i in range(600)]
+    rows = [(i, "word " * n, f"source {i % 2}") for i, n in enumerate(lengths)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").cache()
+    runs, seen = 12, Counter()
+    for seed in range(runs):
+        found = mixing.mix_sources(docs, share=0.9, seed=seed).collect()
+        taken = Counter()
+        for r in found:
+            seen[r.source, r.size < 10] += r.copies
+            taken[r.source] += r.taken
+        assert all(abs(taken[r.source] - r.target) <= 3 for r in found)
+    for source in taken:
+        counts = Counter((r.size < 10) for r in found if r.source == source)
+        per_short, per_long = (seen[source, short] / runs / counts[short] for short in (True, False))
+        assert per_long / per_short == pytest.approx(1.25, abs=0.06)
+
+
 @pytest.fixture(scope="module")
 def word_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
