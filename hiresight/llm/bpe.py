@@ -46,6 +46,32 @@ MASK = (1 << SHIFT) - 1
 NEVER = 1 << 60
 #: White space as the tokenizer's patterns have it, for a character class.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Letters and digits of Unicode 17, which the tokenizer takes for symbols, for a character class.
+NEWER = (
+    r"\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2"
+    r"\ua7f1\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    r"\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f"
+    r"\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3"
+    r"\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20"
+    r"\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128\U0001b168"
+    r"\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    r"\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed"
+    r"\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead"
+    r"\U000323b0-\U00033479\U0003d000-\U0003fc3f"
+)
+#: Small letters of capitals that Unicode 16 and 17 added, which Python may not know yet.
+NEW_CAPITALS = {
+    0x1C89: 0x1C8A,
+    0xA7CB: 0x0264,
+    0xA7CC: 0xA7CD,
+    0xA7CE: 0xA7CF,
+    0xA7D2: 0xA7D3,
+    0xA7D4: 0xA7D5,
+    0xA7DA: 0xA7DB,
+    0xA7DC: 0x019B,
+    **{c: c + 0x20 for c in range(0x10D50, 0x10D66)},
+    **{c: c + 0x1B for c in range(0x16EA0, 0x16EB9)},
+}
 SPACES = regex.compile(f"[{WHITE}]+")
 #: Controls at which Python's split() cuts as well, but the tokenizer does not.
 CONTROLS = ("\x1c", "\x1d", "\x1e", "\x1f")
@@ -76,7 +102,11 @@ class WordBpe:
             self.joined[self.ids[left] << SHIFT | self.ids[right]] = rank << SHIFT | self.ids[left + right]
         self.special = {t["content"] for t in file["added_tokens"]}
         self.cut_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.pattern = regex.compile(steps[0]["pattern"]["Regex"].replace(r"\s", WHITE))
+        pattern = steps[0]["pattern"]["Regex"].replace(r"\s", WHITE)
+        self.ascii_pattern = regex.compile(pattern)
+        for kind in (r"\p{L}", r"\p{N}"):
+            pattern = pattern.replace(kind, f"[{kind}--[{NEWER}]]")
+        self.pattern = regex.compile(pattern, regex.V1)
         letters = _byte_letters()
         self.inner = [self.ids[letter] for letter in letters]
         self.final = [self.ids[letter + model["end_of_word_suffix"]] for letter in letters]
@@ -87,14 +117,16 @@ class WordBpe:
             if part in self.special:
                 yield part
             else:
+                pattern = self.ascii_pattern
                 if not part.isascii():
+                    pattern = self.pattern
                     # Small sigma is chosen letter by letter, whatever its place in the word.
-                    part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
+                    part = unicodedata.normalize("NFC", part).replace("Σ", "σ").translate(NEW_CAPITALS)
                 part = part.lower()
                 if part.isalpha():
                     yield part
                 else:
-                    yield from self.pattern.findall(part)
+                    yield from pattern.findall(part)
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word: always join the pair that was learned first, leftmost first."""

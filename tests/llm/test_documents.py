@@ -173,7 +173,7 @@ def word_file() -> str:
 
 def test_bpe_agrees_with_the_tokenizers_library(spark, made_up, nothing, word_file):
     rows, _ = made_up
-    odd = ["ΑΣ Σ, İ é", "a<|endoftext|>b <|x", "it's 12½\x1ca\x85b​", "中文 \U0001f642!!!", "l" * 700]
+    odd = ["ΑΣ Σ, İ é", "a<|endoftext|>b <|x", "it's 12½\x1ca\x85b​", "中文 \U0001f642!!!", "l" * 700, "a\u1c89b \u088fx \U00010d50 \U00012550!"]
     texts = [text for _, text, *_ in rows if text is None or len(text) < 5_000] + odd
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     library = Tokenizer.from_file(word_file)
