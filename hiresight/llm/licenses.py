@@ -2,17 +2,16 @@
 
 Templates and texts are read as words without case and punctuation. Of every few consecutive
 word triples of a template the one with the smallest hash is a fingerprint; these form an
-inverted index, in which every triple of a text is looked up. Where a text holds a fingerprint,
-the template is aligned with the words around it inside a narrow band, which gives the share of
-the template that is there and where. Whole licence texts are compared by their longest common
-runs of words instead, wherever enough of their fingerprints lie together.
+inverted index, in which every triple of a text is looked up. Where enough fingerprints of a
+template lie together, those in the template's order are chained, and the words between each two
+are aligned inside a narrow band. That gives the share of the template that is there and where.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from difflib import SequenceMatcher
 from importlib.resources import files
 
 import numpy as np
@@ -93,8 +92,6 @@ TEMPLATES = {
     **{f"{name} whole text": text for name, text in WHOLE_TEXTS.items()},
 }
 GRAM, WINDOW, BAND = 3, 2, 4
-#: Templates of more words are compared by common runs, as the band would lose their thread.
-LONG = 100
 FOUND = "doc_id long, license string, coverage double, matched_words int, start int, end int"
 
 
@@ -122,7 +119,6 @@ class LicenseIndex:
         self.hashes = np.array([h for h, _, _ in found], np.uint64)
         self.places = [(n, int(at)) for _, n, at in found]
         self.sizes = np.bincount([n for n, _ in self.places], minlength=len(self.names))
-        self.long = {n: SequenceMatcher(None, (), w.tolist()) for n, w in enumerate(self.words) if len(w) > LONG}
 
     def scan(self, text: bytes, least: float) -> list[tuple[str, float, int, int, int]]:
         """``license, coverage, matched_words, start, end`` of each notice, in characters.
@@ -132,22 +128,12 @@ class LicenseIndex:
         words, starts, ends = word_hashes(text, ALPHANUMERIC, FOLDED)
         grams = shingle_hashes(words, GRAM)
         low, high = np.searchsorted(self.hashes, grams), np.searchsorted(self.hashes, grams, "right")
-        tried, found, shared = set(), [], defaultdict(list)
+        shared, found = defaultdict(list), []
         for hit in np.flatnonzero(high > low):
             for template, place in self.places[low[hit] : high[hit]]:
-                begin = int(hit) - place
-                if template in self.long:
-                    shared[template].append((begin, int(hit)))
-                    continue
-                if any((template, begin + shift) in tried for shift in range(-BAND // 2, BAND // 2 + 1)):
-                    continue
-                tried.add((template, begin))
-                matched, first, last = align(self.words[template], words, begin)
-                coverage = matched / len(self.words[template])
-                if coverage >= least:
-                    found.append((matched, coverage, -template, first, last))
+                shared[template].append((int(hit) - place, int(hit), place))
         for template, hits in shared.items():
-            for matched, first, last in self._whole(template, words, np.array(sorted(hits)), least):
+            for matched, first, last in self._copies(template, words, np.array(sorted(hits)), least):
                 found.append((matched, matched / len(self.words[template]), -template, first, last))
         spans, taken = [], np.zeros(len(words), bool)
         for matched, coverage, template, first, last in sorted(found, reverse=True):
@@ -157,63 +143,94 @@ class LicenseIndex:
                 spans.append((self.names[-template], coverage, matched, start, end))
         return sorted(spans, key=lambda span: span[3])
 
-    def _whole(
+    def _copies(
         self, template: int, words: np.ndarray, hits: np.ndarray, least: float
     ) -> Iterator[tuple[int, int, int]]:
-        """Matched words, first and last word of each place that holds ``least`` of a long template.
+        """Matched words, first and last word of each place that holds ``least`` of a template.
 
-        ``hits`` are the shared fingerprints in order: where the template would begin, and the
-        word of the text. A place is tried if a quarter of the template's fingerprints agree on
-        its begin within a quarter of the template's length.
+        ``hits`` are the shared fingerprints in order: where the template would begin, the word of
+        the text and that of the template. A place is tried if a quarter of the template's
+        fingerprints agree on its begin within a quarter of the template's length.
         """
-        size, matcher = len(self.words[template]), self.long[template]
-        slack = size // 4
-        while len(hits) >= self.sizes[template] * least / 4:
+        size = len(self.words[template])
+        slack, needed = max(BAND, size // 4), self.sizes[template] * least / 4
+        while len(hits) >= needed and len(hits):
             ends = np.searchsorted(hits[:, 0], hits[:, 0] + slack, "right")
             agreeing = ends - np.arange(len(hits))
             best = int(agreeing.argmax())
-            if agreeing[best] < self.sizes[template] * least / 4:
+            if agreeing[best] < needed:
                 return
-            low = max(0, int(hits[best, 0]) - slack)
-            matcher.set_seq1(words[low : low + size + 3 * slack].tolist())
-            runs = matcher.get_matching_blocks()
-            solid = [n for n, run in enumerate(runs) if run.size >= GRAM]
-            runs = runs[solid[0] : solid[-1] + 1] if solid else []
-            matched = sum(run.size for run in runs)
+            matched, first, last = align(self.words[template], words, in_order(hits[best : ends[best], 1:]))
             left = np.ones(len(hits), bool)
             left[best : ends[best]] = False
             if matched >= least * size:
-                first, last = low + runs[0].a, low + runs[-1].a + runs[-1].size - 1
                 yield matched, first, last
                 left = (hits[:, 1] < first) | (hits[:, 1] > last)
                 left[best] = False
             hits = hits[left]
 
 
-def align(template: np.ndarray, words: np.ndarray, begin: int) -> tuple[int, int, int]:
-    """Most words of ``template`` found in order in ``words``, and the first and last of them.
+def in_order(hits: np.ndarray) -> list[tuple[int, int]]:
+    """The most pairs of ``hits`` that rise in both numbers."""
+    pairs = sorted(((int(at), int(place)) for at, place in hits), key=lambda pair: (pair[0], -pair[1]))
+    lowest: list[int] = []  # by length of a chain, the smallest place at its end
+    ends, before = [], []
+    for n, (_, place) in enumerate(pairs):
+        length = bisect_left(lowest, place)
+        before.append(ends[length - 1] if length else None)
+        lowest[length : length + 1] = [place]
+        ends[length : length + 1] = [n]
+    chain, n = [], ends[-1]
+    while n is not None:
+        chain.append(pairs[n])
+        n = before[n]
+    return chain[::-1]
 
-    Word i of the template may stand up to BAND places from ``begin + i``. Of alignments with
-    as many matches the shortest counts.
+
+def align(template: np.ndarray, words: np.ndarray, chain: list[tuple[int, int]]) -> tuple[int, int, int]:
+    """Words of ``template`` found in order in ``words``, and the first and last of them.
+
+    ``chain`` holds words that both have in common, as places in ``words`` and ``template``. What
+    lies between two of them is aligned by itself, as is what lies before and after all.
+    """
+    (at, place), matched = chain[0], 0
+    before, used = banded(template[:place][::-1], words[max(0, at - place - BAND) : at][::-1], BAND)
+    first, matched = at - used, before
+    for (at, place), (next_at, next_place) in zip(chain, chain[1:]):
+        ours, theirs = template[place:next_place], words[at:next_at]
+        matched += banded(ours, theirs, BAND + abs(len(ours) - len(theirs)))[0]
+    at, place = chain[-1]
+    rest = template[place:]
+    after, used = banded(rest, words[at : at + len(rest) + BAND], BAND)
+    return matched + after, first, at + used - 1
+
+
+def banded(ours: np.ndarray, theirs: np.ndarray, band: int) -> tuple[int, int]:
+    """Most words of ``ours`` found in order in ``theirs``, and how many words of it that takes.
+
+    A word may stand up to ``band`` places from its own. Of alignments with as many matches the
+    shortest counts.
     """
-    # For each shift: matches, first matched word, minus the last one; the largest is the best.
-    before = [(0, 0, 0)] * (2 * BAND + 1)
-    for i, word in enumerate(template):
-        now: list[tuple[int, int, int]] = []
-        for shift in range(2 * BAND + 1):
-            at = begin + i + shift - BAND
+    if len(ours) <= len(theirs) and (ours == theirs[: len(ours)]).all():
+        return len(ours), len(ours)
+    ours, theirs = ours.tolist(), theirs.tolist()
+    # For each shift: matches and minus the words taken; the largest is the best.
+    before = [(0, 0)] * (2 * band + 1)
+    for i, word in enumerate(ours):
+        now: list[tuple[int, int]] = []
+        for shift in range(2 * band + 1):
+            at = i + shift - band
             best = before[shift]  # both step on without a match
-            if shift < 2 * BAND:
-                best = max(best, before[shift + 1])  # this word of the template is missing
+            if shift < 2 * band:
+                best = max(best, before[shift + 1])  # this word of ours is missing
             if shift and now[-1] > best:
-                best = now[-1]  # this word of the text is extra
-            if 0 <= at < len(words) and words[at] == word:
-                matches, first, _ = before[shift]
-                best = max(best, (matches + 1, first if matches else at, -at))
+                best = now[-1]  # this word of theirs is extra
+            if 0 <= at < len(theirs) and theirs[at] == word:
+                best = max(best, (before[shift][0] + 1, -at - 1))
             now.append(best)
         before = now
-    matches, first, last = max(before)
-    return matches, first, -last
+    matches, used = max(before)
+    return matches, -used
 
 
 def scan_licenses(
@@ -227,7 +244,8 @@ def scan_licenses(
 
     ``coverage`` is the share of the template's words found in order, at least ``least``;
     ``start`` and ``end`` count characters of the text. Whole texts are read. Null and empty
-    texts hold no notice, repeated rows repeat theirs, and other columns are ignored.
+    texts and an empty table hold no notice, repeated rows repeat theirs, and other columns are
+    ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(LicenseIndex(templates))
     names = [column.split()[0] for column in FOUND.split(", ")]

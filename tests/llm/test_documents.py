@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -245,7 +246,7 @@ def test_every_license_template_is_found(spark):
     texts = []
     for text in licenses.TEMPLATES.values():
         words = text.split()
-        if len(words) > licenses.LONG:
+        if len(words) > 100:
             words[50:50] = "a name of six more words".split()
         texts.append(f"Words before it. {' '.join(words)} Words after it.")
     texts.append(f"{texts[-1]} {texts[-1]}")
@@ -258,6 +259,32 @@ def test_every_license_template_is_found(spark):
     assert found[len(names)] == [names[-1]] * 2
 
 
+def test_alignment_finds_as_many_words_as_a_plain_one():
+    """Against the longest common subsequence of templates and copies with a few changed words."""
+    rng = random.Random(6)
+
+    def plain(a: list, b: list) -> int:
+        row = [0] * (len(b) + 1)
+        for x in a:
+            above, row = row, [0]
+            for j, y in enumerate(b):
+                row.append(above[j] + 1 if x == y else max(above[j + 1], row[j]))
+        return row[-1]
+
+    for _ in range(200):
+        template = [f"w{rng.randrange(40)}" for _ in range(rng.randint(5, 250))]
+        copy = list(template)
+        for _ in range(len(copy) // 20):
+            at = rng.randrange(len(copy))
+            copy[at : at + rng.randint(0, 2)] = ["new"] * rng.randint(0, 2)
+        text = ["before"] * 7 + copy + ["after"] * 5
+        found = licenses.LicenseIndex({"t": " ".join(template)}).scan(" ".join(text).encode(), 0.0)
+        best = max(found, key=lambda span: span[2])
+        assert best[2] <= plain(template, text)
+        assert best[2] >= plain(template, text) - 1 - len(template) // 50
+        assert "before" not in " ".join(text)[best[3] : best[4]] and "after" not in " ".join(text)[best[3] : best[4]]
+
+
 def test_quality_on_held_out_documents(spark, data_dir, made_up, nothing):
     from hiresight.llm import jobs
 
