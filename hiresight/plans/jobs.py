@@ -10,6 +10,7 @@ rerun on the same input resumes or replaces rather than mixes.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from hiresight.operators import demand, effects, links, model, openings, pay, quality, skill_sets, stacks, trend, wide
 from hiresight.plans import analysis
 from hiresight.sources import loader
+from hiresight.sources.arrivals import Arrivals
 from hiresight.sources.store import job_dir
 from hiresight.sources.tables import (
     CATALOG,
@@ -34,7 +36,7 @@ from hiresight.streaming import jobs as streams
 from hiresight.streaming.sinks import table_stream
 
 # Bumped when a stored layout changes, so old checkpoints are not resumed by new code.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
 def input_key(base_dir: str, *params: object) -> str:
@@ -338,10 +340,17 @@ def _stream(spark: SparkSession, base_dir: str, table: str):
     return table_stream(spark, f"{base_dir.rstrip('/')}/{{{table}.parquet}}", SCHEMAS[table])
 
 
-def _stream_dirs(spark: SparkSession, job: str, base_dir: str, tables: list[str], *params: object) -> tuple[str, str]:
-    """Checkpoint and sink of a job over ``tables``; files replaced since get new ones."""
-    versions = [table_version(spark, base_dir, table) for table in tables]
+def _stream_dirs(
+    spark: SparkSession, job: str, base_dir: str, table: str, *params: object, beside: Sequence[str] = ()
+) -> tuple[str, str]:
+    """Checkpoint and sink of a job over the stream of ``table``, joined with the tables ``beside`` it.
+
+    Files added to ``table`` continue the stream. A replaced file, or any change to the other
+    tables, starts it anew.
+    """
+    versions = [table_version(spark, base_dir, other) for other in beside]
     root = job_dir(spark, job, input_key(base_dir, *versions, *params))
+    root = f"{root}/start-{Arrivals(spark, base_dir, table, root).update()}"
     return f"{root}/checkpoint", f"{root}/sink"
 
 
@@ -351,13 +360,15 @@ def _conformed_stream(spark: SparkSession, base_dir: str, table: str) -> DataFra
 
 
 def monthly_demand_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    checkpoint, sink = _stream_dirs(spark, "monthly_demand_stream", base_dir, [POSTINGS], DEFAULT_ROLE)
+    checkpoint, sink = _stream_dirs(spark, "monthly_demand_stream", base_dir, POSTINGS, DEFAULT_ROLE)
     streams.run_to_end(streams.start_monthly_demand(_conformed_stream(spark, base_dir, POSTINGS), checkpoint, sink))
     return streams.monthly_demand_view(spark, sink)
 
 
 def skill_demand_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    checkpoint, sink = _stream_dirs(spark, "skill_demand_stream", base_dir, [LINKS, POSTINGS, CATALOG], DEFAULT_ROLE)
+    checkpoint, sink = _stream_dirs(
+        spark, "skill_demand_stream", base_dir, LINKS, DEFAULT_ROLE, beside=[POSTINGS, CATALOG]
+    )
     scoped = read_table(spark, base_dir, POSTINGS).where(role_is(DEFAULT_ROLE)).select("job_id")
     query = streams.start_skill_demand(
         _conformed_stream(spark, base_dir, LINKS),
@@ -371,12 +382,12 @@ def skill_demand_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dq_duplicate_links_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    checkpoint, sink = _stream_dirs(spark, "dq_duplicate_links_stream", base_dir, [LINKS])
+    checkpoint, sink = _stream_dirs(spark, "dq_duplicate_links_stream", base_dir, LINKS)
     streams.run_to_end(streams.start_duplicate_links(_conformed_stream(spark, base_dir, LINKS), checkpoint, sink))
     return streams.duplicate_links_view(spark, sink)
 
 
 def top_paying_postings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    checkpoint, sink = _stream_dirs(spark, "top_paying_postings_stream", base_dir, [POSTINGS], DEFAULT_ROLE)
+    checkpoint, sink = _stream_dirs(spark, "top_paying_postings_stream", base_dir, POSTINGS, DEFAULT_ROLE)
     streams.run_to_end(streams.start_top_paying(_conformed_stream(spark, base_dir, POSTINGS), checkpoint, sink))
     return streams.top_paying_view(spark, sink)

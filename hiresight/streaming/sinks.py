@@ -21,8 +21,8 @@ def table_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Read the Parquet table at ``path``, a folder of files or a pattern that matches a
-    single file or a folder, as a stream with a fixed schema."""
-    reader = spark.readStream.schema(schema)
+    single file or a folder, as a stream with a fixed schema. Files count however old they are."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
