@@ -334,6 +334,19 @@ def job_openings(spark: SparkSession, base_dir: str) -> DataFrame:
     return openings.job_openings(read_adverts(spark, base_dir), out)
 
 
+def employer_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = job_dir(spark, "employer_profiles", input_key(base_dir, DEFAULT_ROLE))
+    return openings.employer_profiles(_t(spark, base_dir), read_adverts(spark, base_dir), out)
+
+
+def hard_to_fill_skills(spark: SparkSession, base_dir: str) -> DataFrame:
+    return openings.hard_to_fill_skills(_t(spark, base_dir), read_adverts(spark, base_dir))
+
+
+def scrape_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return openings.scrape_gaps(read_adverts(spark, base_dir))
+
+
 # Streams: each table is read as a stream of its Parquet files
 def _stream(spark: SparkSession, base_dir: str, table: str):
     # In braces the path is a pattern, which a stream follows to one file or to a folder.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -179,24 +180,73 @@ def opening_row(postings: list[dict]) -> tuple:
     return (first["job_id"], *texts, len(postings), len(boards), days[0], days[-1])
 
 
-def job_openings(t):
+def walked_openings(t) -> list[list[dict]]:
     """A walk over the postings of each advert in order of time."""
     adverts, found = defaultdict(list), []
     for p in t.postings:
         key = (p["company_name"], p["job_title"], p["job_location"])
         if None in key or p["job_posted_date"] is None:
-            found.append(opening_row([p]))
+            found.append([p])
         else:
             adverts[key].append(p)
     for postings in adverts.values():
         postings.sort(key=lambda p: (p["job_posted_date"], p["job_id"]))
-        opening = postings[:1]
+        found.append(postings[:1])
         for before, p in zip(postings, postings[1:]):
             if (day_of(p) - day_of(before)).days > 30:
-                found.append(opening_row(opening))
-                opening = []
-            opening.append(p)
-        found.append(opening_row(opening))
+                found.append([])
+            found[-1].append(p)
+    return found
+
+
+def job_openings(t):
+    return [opening_row(postings) for postings in walked_openings(t)]
+
+
+def hard_to_fill_skills(t):
+    latest = max(day_of(p) for p in t.postings if p["job_posted_date"])
+    openings, again = Counter(), Counter()
+    for postings in walked_openings(t):
+        first, last = day_of(postings[0]), day_of(postings[-1])
+        if postings[0]["job_title_short"] == ROLE and first and (latest - first).days >= 30:
+            for name in t.skill_sets.get(postings[0]["job_id"], ()):
+                openings[name] += 1
+                again[name] += last > first
+    return [(name, n, again[name], pct(again[name], n)) for name, n in openings.items() if n > 10]
+
+
+def employer_profiles(t):
+    opening = {p["job_id"]: postings[0]["job_id"] for postings in walked_openings(t) for p in postings}
+    employers, found = defaultdict(list), []
+    for p in t.postings:
+        if p["job_title_short"] == ROLE and p["company_name"] is not None:
+            employers[p["company_name"]].append(p)
+    for name, postings in employers.items():
+        salaries = [p["salary_year_avg"] for p in postings if p["salary_year_avg"] is not None]
+        skills = Counter(skill for p in postings for skill in t.skill_sets.get(p["job_id"], ()))
+        top = sorted(skills, key=lambda skill: (-skills[skill], skill.encode()))[:5]
+        remote = sum(p["job_location"] == "Anywhere" for p in postings)
+        openings = len({opening[p["job_id"]] for p in postings})
+        median = quartiles(salaries)[1] if salaries else None
+        found.append((name, len(postings), openings, remote, len(salaries), median, top))
+    return found
+
+
+def scrape_gaps(t):
+    boards, found = defaultdict(Counter), []
+    for p in t.postings:
+        if p["job_via"] is not None and p["job_posted_date"] is not None:
+            boards[p["job_via"]][day_of(p)] += 1
+    first, last = min(min(c) for c in boards.values()), max(max(c) for c in boards.values())
+    for board, counts in boards.items():
+        usual, gap = quartiles(counts.values())[1], []
+        for day in (first + timedelta(n) for n in range((last - first).days + 2)):
+            if usual > 10 and day <= last and counts[day] < 0.25 * usual:
+                gap.append(day)
+            elif gap:
+                n = sum(counts[d] for d in gap)
+                found.append((board, gap[0], gap[-1], len(gap), n, len(gap) * usual - n))
+                gap = []
     return found
 
 
@@ -247,6 +297,9 @@ def skill_pay_effects(t):
 CASES = {
     jobs.wide_postings: wide_postings,
     jobs.job_openings: job_openings,
+    jobs.hard_to_fill_skills: hard_to_fill_skills,
+    jobs.employer_profiles: employer_profiles,
+    jobs.scrape_gaps: scrape_gaps,
     jobs.frequent_skill_sets: frequent_skill_sets,
     jobs.skill_learning_path: skill_learning_path,
     jobs.skill_pay_effects: skill_pay_effects,
