@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiresight.operators import demand, pay, quality, trend
@@ -105,6 +105,10 @@ def job_market_analysis(tables: JobTables, out_dir: str, role: str | None = "Dat
     return summary
 
 
+#: Copies of one pair that are written out together.
+COPY_BLOCK = 100_000
+
+
 def clean_links(tables: JobTables, out_dir: str) -> DataFrame:
     """Write the bridge without repeated pairs and orphan links; return the clean table.
 
@@ -113,25 +117,34 @@ def clean_links(tables: JobTables, out_dir: str) -> DataFrame:
     copy of a kept pair, one row per extra copy). Cleaning a clean bridge gives the same
     rows.
 
-    Each bridge row is checked against the posting and catalogue ids and numbered among its
-    copies, and the rows are written as ``links_checked``. The numbering needs a pair's rows
-    together, which the join on ``job_id`` has already seen to. Both outputs are read from
-    that table, so the joins run once and a lost executor does not redo them.
+    The rows of each pair are counted first, which Spark combines before the shuffle, and the
+    pairs are checked against the posting and catalogue ids and written as ``links_checked``. Both
+    outputs are read from that table, so the joins run once and a lost executor does not redo
+    them. Extra copies are written out in blocks, so that one pair with very many of them is
+    spread over several tasks.
     """
     jobs = tables.postings.select("job_id").distinct().withColumn("has_job", F.lit(True))
     skills = tables.catalog.select("skill_id").distinct().withColumn("has_skill", F.lit(True))
     valid = F.col("has_job").isNotNull() & F.col("has_skill").isNotNull()
-    same_pair = Window.partitionBy("job_id", "skill_id").orderBy(F.lit(1))
     checked = (
-        tables.links.join(jobs, "job_id", "left")
+        tables.links.groupBy("job_id", "skill_id")
+        .agg(F.count("*").alias("copies"))
+        .join(jobs, "job_id", "left")
         .join(skills, "skill_id", "left")
-        .select("job_id", "skill_id", valid.alias("valid"), F.row_number().over(same_pair).cast("long").alias("copy"))
+        .select("job_id", "skill_id", valid.alias("valid"), "copies")
     )
     run = ResultStore(tables.spark, out_dir).begin()
     checked = run.write("links_checked", checked)
-    first = F.col("valid") & (F.col("copy") == 1)
-    clean = run.write("links", checked.where(first).select("job_id", "skill_id"))
+    clean = run.write("links", checked.where("valid").select("job_id", "skill_id"))
+    first = F.when(F.col("valid"), F.lit(2)).otherwise(F.lit(1)).cast("long")
+    last = F.least(F.col("start") + COPY_BLOCK - 1, F.col("copies"))
     reason = F.when(F.col("valid"), "repeat").otherwise("orphan")
-    run.write("links_quarantine", checked.where(~first).select("job_id", "skill_id", reason.alias("reason"), "copy"))
+    blocks = (
+        checked.where(F.col("copies") >= first)
+        .withColumn("start", F.explode(F.sequence(first, F.col("copies"), F.lit(COPY_BLOCK).cast("long"))))
+        .repartition("job_id", "skill_id", "start")
+    )
+    copy = F.explode(F.sequence("start", last)).alias("copy")
+    run.write("links_quarantine", blocks.select("job_id", "skill_id", reason.alias("reason"), copy))
     run.commit()
     return clean

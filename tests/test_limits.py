@@ -53,7 +53,8 @@ def test_no_salaries_give_no_model(spark):
     assert rows(salary_model_fit(make_tables(spark, postings=[posting(1), posting(2)]))) == []
 
 
-def test_one_heavily_repeated_link(spark, scratch):
+def test_one_heavily_repeated_link(spark, scratch, monkeypatch):
+    monkeypatch.setattr(analysis, "COPY_BLOCK", 999)
     links = [(1, 1)] * 50_000 + [(2, 1), (9, 1)]
     t = make_tables(spark, postings=[posting(1), posting(2, salary=Decimal(1))], catalog=[(1, "a")], links=links)
     assert sorted(rows(analysis.clean_links(t, scratch))) == [(1, 1), (2, 1)]
