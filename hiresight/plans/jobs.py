@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiresight.operators import demand, effects, links, model, openings, pay, quality, skill_sets, stacks, trend, wide
+from hiresight.operators import demand, effects, links, model, moves, openings, pay, quality, skill_sets, stacks, trend, wide
 from hiresight.plans import analysis
 from hiresight.sources import loader
 from hiresight.sources.arrivals import Arrivals
@@ -347,6 +347,10 @@ def scrape_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return openings.scrape_gaps(read_adverts(spark, base_dir))
 
 
+def role_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+    return moves.role_moves(_t(spark, base_dir))
+
+
 # Streams: each table is read as a stream of its Parquet files
 def _stream(spark: SparkSession, base_dir: str, table: str):
     # In braces the path is a pattern, which a stream follows to one file or to a folder.

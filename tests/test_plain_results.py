@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from fractions import Fraction
+from itertools import permutations
 
 import numpy as np
 import pytest
 
 from hiresight.plans import jobs
 from tests.compare import assert_same_rows
-from tests.plain import ROLE, PlainTables, day_of, mean, month_of, name_order, pct, quartiles
+from tests.plain import ROLE, PlainTables, day_of, half_up, mean, month_of, name_order, pct, quartiles
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -294,7 +296,26 @@ def skill_pay_effects(t):
     return [(name, counts[name], effect) for name, effect in zip(factors, solution[1:])]
 
 
+def role_moves(t):
+    sets, counts = defaultdict(set), defaultdict(Counter)
+    for p, _, name in t.links:
+        if name is not None and p["job_title_short"] is not None:
+            sets[p["job_title_short"], p["job_id"]].add(name)
+    for (role, _), names in sets.items():
+        counts[role].update(names)
+    sizes = Counter(role for role, _ in sets)
+    share = {role: {name: Fraction(n, sizes[role]) for name, n in c.items()} for role, c in counts.items()}
+    found = []
+    for a, b in permutations(share, 2):
+        rise = {name: part - share[a].get(name, 0) for name, part in share[b].items()}
+        carried = sum(min(part, share[a].get(name, 0)) for name, part in share[b].items()) / sum(share[b].values())
+        add = sorted((name for name in rise if rise[name] > 0), key=lambda name: (-rise[name], name.encode()))
+        found.append((a, b, float(half_up(100 * carried, 2)), add[:5]))
+    return found
+
+
 CASES = {
+    jobs.role_moves: role_moves,
     jobs.wide_postings: wide_postings,
     jobs.job_openings: job_openings,
     jobs.hard_to_fill_skills: hard_to_fill_skills,
