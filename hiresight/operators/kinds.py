@@ -14,10 +14,10 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hiresight.functions.name_sets import carried_names, summed
 from hiresight.operators.links import posting_skill_pairs
 from hiresight.sources.store import ResultStore
 from hiresight.sources.tables import JobTables
@@ -43,7 +43,7 @@ def posting_kinds(tables: JobTables, out_dir: str, role: str | None = "Data Scie
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kind = number[_nearest(_carried(batch, names), shares[None])[:, 0]]
+            kind = number[_nearest(carried_names(batch, names), shares[None])[:, 0]]
             yield pa.record_batch([batch["job_id"], pa.array(kind, pa.int32()), batch["names"]], ["job_id", "kind", "names"])
 
     run = ResultStore(tables.spark, out_dir).begin()
@@ -101,15 +101,6 @@ def _fill_empty(mean: np.ndarray, sizes: np.ndarray) -> None:
     mean[empty[0], name] = 1
 
 
-def _carried(batch: pa.RecordBatch, names: list[str]) -> np.ndarray:
-    """One row per set of names, with a one for each name that it holds."""
-    sets = batch["names"]
-    carried = np.zeros((len(sets), len(names)))
-    of = np.repeat(np.arange(len(sets)), pc.list_value_length(sets).to_numpy())
-    carried[of, pc.index_in(sets.flatten(), value_set=pa.array(names, sets.type.value_type)).to_numpy()] = 1
-    return carried
-
-
 def _nearest(carried: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """The nearest kind of each row, for every start. Rounded, so that ties don't hang on the batch."""
     starts, k, names = shares.shape
@@ -121,18 +112,11 @@ def _sums(sets: DataFrame, names: list[str], shares: np.ndarray) -> np.ndarray:
     """Postings per start, kind and name, and in the last place those of the kind."""
     starts, k, _ = shares.shape
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((starts * k, len(names) + 1))
-        for batch in batches:
-            carried = _carried(batch, names)
-            member = _nearest(carried, shares)[:, :, None] == np.arange(k)
-            weight = member.reshape(-1, starts * k) * batch["postings"].to_numpy()[:, None]
-            total[:, :-1] += weight.T @ carried
-            total[:, -1] += weight.sum(0)
-        places = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(places), pa.array(total.ravel()[places].astype(int))], ["place", "n"])
-
-    sums = np.zeros(starts * k * (len(names) + 1))
-    for place, n in sets.mapInArrow(add, "place long, n long").groupBy("place").agg(F.sum("n")).collect():
-        sums[place] = n
-    return sums.reshape(starts, k, -1)
+    def part(batch: pa.RecordBatch) -> np.ndarray:
+        carried = carried_names(batch, names)
+        member = _nearest(carried, shares)[:, :, None] == np.arange(k)
+        weight = member.reshape(-1, starts * k) * batch["postings"].to_numpy()[:, None]
+        counted = np.hstack([carried, np.ones((len(carried), 1))])
+        return (weight.T @ counted).reshape(starts, k, -1)
+
+    return summed(sets, part, (starts, k, len(names) + 1))

@@ -15,7 +15,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiresight.operators import demand, effects, kinds, links, model, moves, openings, pay, quality, skill_sets, stacks, trend, wide
+from hiresight.operators import (
+    demand,
+    effects,
+    kinds,
+    links,
+    model,
+    moves,
+    openings,
+    pay,
+    quality,
+    ranges,
+    skill_sets,
+    stacks,
+    trend,
+    wide,
+)
 from hiresight.plans import analysis
 from hiresight.sources import loader
 from hiresight.sources.arrivals import Arrivals
@@ -347,6 +362,10 @@ def scrape_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return openings.scrape_gaps(read_adverts(spark, base_dir))
 
 
+def salary_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ranges.salary_ranges(_t(spark, base_dir))
+
+
 def posting_kinds(spark: SparkSession, base_dir: str) -> DataFrame:
     return kinds.posting_kinds(_t(spark, base_dir), job_dir(spark, "posting_kinds", input_key(base_dir, DEFAULT_ROLE)))
 
