@@ -41,9 +41,10 @@ def role_moves(tables: JobTables, k: int = 5) -> DataFrame:
     target = roles.select(F.col("role").alias("to_role"), F.col("postings").alias("to_all"))
     asked = names.select(F.col("role").alias("to_role"), "skills", F.col("postings").alias("to_n"))
     known = names.select(F.col("role").alias("from_role"), "skills", F.col("postings").alias("from_n"))
+    # One row per role: a list too long to broadcast would have more pairs than could be written.
     both = (
         target.join(asked, "to_role")
-        .join(start, F.col("from_role") != F.col("to_role"))
+        .join(F.broadcast(start), F.col("from_role") != F.col("to_role"))
         .join(known, ["from_role", "skills"], "left")
         .fillna(0, ["from_n"])
     )
