@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hiresight.functions.dates import month_of
 from hiresight.functions.numeric import exact_pct
-from hiresight.operators.links import named_links, posting_skill_link_counts, posting_skill_pairs
+from hiresight.operators.links import named_links, posting_skill_link_counts, posting_skill_pairs, spread_by_posting
 from hiresight.operators.trend import monthly_counts, partial_months
 from hiresight.sources.tables import JobTables, in_scope
 
@@ -312,6 +312,7 @@ def monthly_top_skills(tables: JobTables, role: str | None = "Data Scientist", k
 
 def top_demand_skills_by_role(tables: JobTables, k: int = 5) -> DataFrame:
     """``top_demand_skills`` for every non-null role in one pass, with ``demand_rank``."""
+    tables = spread_by_posting(tables)
     scoped = tables.postings.where(F.col("job_title_short").isNotNull())
     pairs = named_links(tables, scoped, "job_title_short").select("job_id", "skills", "job_title_short").distinct()
     counted = pairs.groupBy("job_title_short", "skills").agg(F.count("*").alias("demand_count"))

@@ -17,11 +17,16 @@ shuffling a second time.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiresight.sources.tables import JobTables, in_scope, salaried
 
+#: Links that one task joins and groups when every posting takes part; this takes a few hundred MB.
+LINKS_PER_TASK = 1_000_000
+
 CANONICAL_SKILL_IDS_SQL = """
 SELECT skill_id, skills,
        CASE WHEN skills IS NULL THEN skill_id
@@ -32,6 +37,20 @@ FROM skills_dim
 """
 
 
+def spread_by_posting(tables: JobTables) -> JobTables:
+    """``tables`` with postings and bridge dealt out by ``job_id``, so that a task's share stays small.
+
+    For results that take in every posting. Spark sizes the parts of a shuffle by their bytes, and
+    links are so small that such a part holds many millions of them, which then fill a task's memory.
+    A bridge with fewer than ``LINKS_PER_TASK`` links for each core is left as it is.
+    """
+    parts = -(-tables.links.count() // LINKS_PER_TASK)
+    if parts <= tables.spark.sparkContext.defaultParallelism:
+        return tables
+    dealt = {name: getattr(tables, name).repartition(parts, "job_id") for name in ("postings", "links")}
+    return replace(tables, **dealt)
+
+
 def named_links(tables: JobTables, postings: DataFrame, *posting_cols: str) -> DataFrame:
     """Bridge rows of ``postings`` whose skill exists, with the catalogue name.
 

@@ -3,9 +3,14 @@ the plans, and no cartesian products appear."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from hiresight.operators import demand
 from hiresight.plans import jobs
+from tests.compare import assert_same_rows
+from tests.fixture import make_tables
 
 SQL_ONLY = [
     "posting_skill_pairs", "top_demand_skills", "skill_cooccurrence", "monthly_demand_trend",
@@ -70,3 +75,14 @@ def test_skill_demand_growth_drops_other_months_before_the_bridge_join(spark, fo
     ]
     assert month_filters, "the two kept months do not filter the postings"
     assert plan.index(month_filters[0]) > plan.index("BroadcastHashJoin [job_id")
+
+
+@pytest.mark.parametrize("result", [demand.top_demand_skills_by_role])
+def test_links_of_all_roles_are_dealt_out_by_number(spark, monkeypatch, result):
+    """A task gets a bounded number of links, however few bytes they take."""
+    tables = make_tables(spark)
+    expected = result(tables).collect()
+    monkeypatch.setattr("hiresight.operators.links.LINKS_PER_TASK", 1)
+    spread = result(tables)
+    assert f"hashpartitioning(job_id, {tables.links.count()})" in re.sub(r"#\d+L?", "", plan_of(spread))
+    assert_same_rows(spread.collect(), expected)
