@@ -51,7 +51,7 @@ from hiresight.streaming import jobs as streams
 from hiresight.streaming.sinks import table_stream
 
 # Bumped when a stored layout changes, so old checkpoints are not resumed by new code.
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 
 
 def input_key(base_dir: str, *params: object) -> str:

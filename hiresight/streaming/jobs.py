@@ -3,8 +3,8 @@
 Each job reads a table as a stream (any order, any batching), keeps its progress and
 state in a checkpoint folder so a restart neither loses nor double-counts rows, and
 writes updates to an append-only sink (see ``sinks``). No watermark is set: a row that
-arrives long after its month still counts. State is keyed by month, by skill name or by
-pair, and partitioned across executors by that key.
+arrives long after its month still counts. State is keyed by month or by skill name, and
+partitioned across executors by that key; counts of bridge pairs are stored in Parquet.
 
 ``run_to_end`` processes everything available and stops, which makes a stream usable as
 a restartable batch job; a long-running deployment calls ``start_*`` with a
@@ -13,14 +13,16 @@ processing-time trigger instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hiresight.functions.dates import date_of, month_of
 from hiresight.sources.tables import role_is
-from hiresight.streaming.sinks import append_batch, read_latest_per_key, read_latest_snapshot, read_snapshot
+from hiresight.streaming.sinks import BATCH, append_batch, read_latest_per_key, read_latest_snapshot, read_snapshot
 
 MONTHLY_SCHEMA = T.StructType([T.StructField("month_posted", T.DateType()), T.StructField("job_count", T.LongType())])
 DEMAND_SCHEMA = T.StructType([T.StructField("skills", T.StringType()), T.StructField("demand_count", T.LongType())])
@@ -112,15 +114,34 @@ def start_duplicate_links(
 ) -> StreamingQuery:
     """Detect bridge pairs that arrive more than once, however late the copy.
 
-    Per pair the stream keeps a running count; whenever a pair's count is above one its
-    row is appended to the ``quarantine`` sink.
+    Each micro-batch stores how often it holds each pair, in Parquet under ``checkpoint``: kept as
+    streaming state, the pairs of a large bridge would fill the executors' memory. Later batches
+    look up their own pairs there. Whenever a pair's count over all batches is above one, its row is
+    appended to the ``quarantine`` sink.
     """
-    counts = links.groupBy("job_id", "skill_id").agg(F.count("*").alias("repetitions"))
+    pair, stored = ["job_id", "skill_id"], f"{checkpoint}/pairs"
 
     def write(df: DataFrame, batch_id: int) -> None:
-        append_batch(df.where(F.col("repetitions") > 1), batch_id, quarantine)
-
-    return _writer(counts, checkpoint, available_now).foreachBatch(write).start()
+        reader = df.sparkSession.read.schema(T.StructType([*REPEATS_SCHEMA.fields, T.StructField(BATCH, T.LongType())]))
+        counts = df.groupBy(*pair).agg(F.count("*").alias("repetitions"))
+        counts.write.mode("append").parquet(f"{stored}/{BATCH}={batch_id}")
+        new = reader.parquet(stored).where(F.col(BATCH) == batch_id)
+        if batch_id > 0:
+            # A batch that ran twice stored its rows twice, so repeats of a row count once.
+            known = reader.parquet(stored).where(F.col(BATCH) < batch_id)
+            known = known.join(new, _same(known, new, pair), "left_semi").distinct()
+            before = known.groupBy(*pair).agg(F.sum("repetitions").alias("before"))
+            new = new.join(before, _same(new, before, pair), "left").select(
+                *[new[name] for name in pair], (F.col("repetitions") + F.coalesce("before", F.lit(0))).alias("repetitions")
+            )
+        append_batch(new.where("repetitions > 1").select(*pair, "repetitions").distinct(), batch_id, quarantine)
+
+    return _writer(links, checkpoint, available_now, mode="append").foreachBatch(write).start()
+
+
+def _same(left: DataFrame, right: DataFrame, names: list[str]) -> Column:
+    """Whether the columns ``names`` of both sides are equal, null to null."""
+    return reduce(Column.__and__, [left[name].eqNullSafe(right[name]) for name in names])
 
 
 def duplicate_links_view(spark: SparkSession, quarantine: str) -> DataFrame:
