@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiresight.operators.links import named_links
+from hiresight.operators.links import named_links, spread_by_posting
 from hiresight.sources.tables import JobTables
 
 
@@ -15,6 +15,7 @@ def role_skill_counts(tables: JobTables) -> DataFrame:
     The row with a null name counts the role's postings that carry any name. Postings without a
     role are left out, and a name counts once per posting.
     """
+    tables = spread_by_posting(tables)
     links = named_links(tables, tables.postings.where("job_title_short is not null"), "job_title_short")
     named = links.where("skills is not null").groupBy("job_id", F.col("job_title_short").alias("role"))
     names = named.agg(F.collect_set("skills").alias("names"))

@@ -8,6 +8,7 @@ import re
 import pytest
 
 from hiresight.operators import demand
+from hiresight.operators.moves import role_skill_counts
 from hiresight.plans import jobs
 from tests.compare import assert_same_rows
 from tests.fixture import make_tables
@@ -77,7 +78,7 @@ def test_skill_demand_growth_drops_other_months_before_the_bridge_join(spark, fo
     assert plan.index(month_filters[0]) > plan.index("BroadcastHashJoin [job_id")
 
 
-@pytest.mark.parametrize("result", [demand.top_demand_skills_by_role])
+@pytest.mark.parametrize("result", [demand.top_demand_skills_by_role, role_skill_counts])
 def test_links_of_all_roles_are_dealt_out_by_number(spark, monkeypatch, result):
     """A task gets a bounded number of links, however few bytes they take."""
     tables = make_tables(spark)
