@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from hiresight.plans.corrections import SkillDemandStore
+from hiresight.sources.store import Run
 
 COLUMNS = "job_id long, version long, withdrawn boolean, job_title_short string, job_posted_date timestamp_ntz, skill_ids array<long>"
 JAN, FEB = datetime(2023, 1, 31, 23), datetime(2023, 2, 1)
@@ -49,3 +50,25 @@ def test_merge_that_stopped_half_way_leaves_no_trace(spark, scratch, merge, monk
         patch.setattr("hiresight.sources.store.Run.commit", lambda run: None)
         assert merge("a", version) == set()
     assert merge("a", version) == {("x", date(2023, 1, 1), "sql", 1)}
+
+
+def test_a_batch_is_dealt_out_by_posting_once(merge, monkeypatch):
+    plans, write = {}, Run.write
+
+    def noted(run, name, df, *rest):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write(run, name, df, *rest)
+
+    monkeypatch.setattr(Run, "write", noted)
+    merge("a", (7, 1, False, "x", JAN, [1, 4]))
+    # The second one is for the versions of earlier batches, of which there are none yet.
+    assert plans["versions"].count("hashpartitioning(job_id") <= 2
+
+
+def test_a_skill_renamed_between_batches(spark, scratch):
+    """What a posting added under the former name is taken back under that name."""
+    store = SkillDemandStore(spark, scratch)
+    for version, name in enumerate(["sql", "SQL"]):
+        batch = spark.createDataFrame([(1, version, False, "x", JAN, [1])], COLUMNS)
+        store.merge(batch, f"batch {version}", spark.createDataFrame([(1, name)], "skill_id long, skills string"))
+    assert [tuple(row) for row in store.demand().collect()] == [("x", date(2023, 1, 1), "SQL", 1)]
